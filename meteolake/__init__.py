@@ -9,6 +9,14 @@ Every job is a DataFrame plan over whole tables or streams; nothing is
 collected to the driver.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 from meteolake.schema import FIELDS, MEASURES
 
+# Python code run inside tasks (the name-key UDF, per-partition functions)
+# is shipped with the job by value, so executors need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["FIELDS", "MEASURES"]
