@@ -58,20 +58,22 @@ def with_decoded(df: DataFrame, value: str = "value", keep: list[str] | None = N
                  int_rain: bool = False, flags: bool = False) -> DataFrame:
     """Select ``keep`` columns plus the seven decoded fields of ``value``.
 
-    The parse sits in its own projection and is referenced by every field;
-    Catalyst does not inline a costly expression used several times, so
-    each message is parsed once. With ``flags`` the result also carries
-    ``_text`` (the UTF-8 text) and ``_is_object``.
+    The parse sits in its own projection, and the fields are produced by a
+    one-row ``inline`` generator on top of it. Predicates on decoded fields
+    cannot be pushed below a generator, so Catalyst never rewrites a filter
+    such as ``CreationTime IS NOT NULL`` into a second JSON parse near the
+    scan: each message is parsed exactly once. With ``flags`` the result
+    also carries ``_text`` (the UTF-8 text) and ``_is_object``.
     """
     keep = keep or []
-    text = message_text(value)
-    staged = df.select(*keep, text.alias("_text")).select(
-        *keep, "_text", parse_wrapped(F.col("_text"), int_rain).alias("_parsed")
+    staged = (
+        df.select(*keep, message_text(value).alias("_text"))
+        .select(*keep, "_text", parse_wrapped(F.col("_text"), int_rain).alias("_parsed"))
+        .select(*keep, "_text", "_parsed", object_ok(F.col("_parsed"), F.col("_text")).alias("_is_object"))
     )
-    ok = object_ok(F.col("_parsed"), F.col("_text"))
     fields = [F.when(F.col("_is_object"), F.col("_parsed")[0][name]).alias(name) for name in FIELDS]
-    extra = ["_text", "_is_object"] if flags else []
-    return staged.select(*keep, "_text", "_parsed", ok.alias("_is_object")).select(*keep, *fields, *extra)
+    extra = [F.col("_text"), F.col("_is_object")] if flags else []
+    return staged.select(*keep, F.inline(F.array(F.struct(*fields, *extra))))
 
 
 def stored_city(name: Column) -> Column:

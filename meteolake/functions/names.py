@@ -1,14 +1,9 @@
-"""Normalization of request terms and city names."""
+"""Normalization of request terms and city names (JVM-side expressions)."""
 
 from __future__ import annotations
 
-import unicodedata
-
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
 
 # White space in the Unicode sense, as Python's str.strip removes it.
 _SPACE = r"(?U)^\s+|\s+$"
@@ -24,17 +19,30 @@ def term_key(location: Column) -> Column:
     return F.lower(strip(location))
 
 
-def _fold(name):
-    if name is None:
-        return None
-    return unicodedata.normalize("NFC", name).strip().casefold()
-
-
-@pandas_udf(T.StringType())
-def name_key(names: pd.Series) -> pd.Series:
+def name_key(name: Column) -> Column:
     """City-name match key: Unicode NFC form, no surrounding space, case-folded.
 
-    Spark has no Unicode normalization built in, so this small Arrow-batched
-    helper does it. Jobs apply it to *distinct* names only, never per row.
+    Plain ASCII names only need trimming and lower-casing. Other names go
+    through ICU (bundled with Spark): canonical composition (NFC), then full
+    Unicode case folding, so composed and decomposed accents, letter case
+    and spacing variants of one name share a key. Everything runs in the JVM.
     """
-    return names.map(_fold)
+    stripped = strip(name)
+    icu = F.call_function(
+        "java_method",
+        F.lit("com.ibm.icu.lang.UCharacter"),
+        F.lit("foldCase"),
+        F.call_function(
+            "java_method",
+            F.lit("com.ibm.icu.text.Normalizer"),
+            F.lit("compose"),
+            stripped,
+            F.lit(False),
+        ),
+        F.lit(True),
+    )
+    return (
+        F.when(name.isNull(), F.lit(None).cast("string"))
+        .when(name.rlike(r"^[\x00-\x7F]*$"), F.lower(stripped))
+        .otherwise(icu)
+    )

@@ -2,34 +2,42 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meteolake.config import BROADCAST_MAX_ROWS, checkpoint_root
+from meteolake.config import BROADCAST_MAX_ROWS, scratch_path
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write a derived table to the shared checkpoint folder and cut its lineage.
+def write_table(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write an intermediate table to the shared checkpoint folder and read it back.
 
-    Later jobs read the written files instead of recomputing the plan, and
-    the files survive the loss of an executor.
+    Later passes read the written columns instead of recomputing the plan,
+    and the files survive the loss of any executor.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = scratch_path(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a multi-pass job's input once; see ``write_table``."""
+    return write_table(df)
 
 
 def lookup_join(big: DataFrame, small: DataFrame, on, how: str = "left",
                 max_rows: int = BROADCAST_MAX_ROWS, derived: bool = False) -> DataFrame:
     """Join ``big`` with a lookup side, broadcasting it only when proven small.
 
-    The lookup side is counted first (after being materialized when it is
-    ``derived`` from a large input, so the count is not recomputed). Up to
-    ``max_rows`` rows it is broadcast: the big side is then never shuffled,
-    which also makes a hot key harmless. Above that the join falls back to a
-    shuffle join, where adaptive execution splits skewed partitions.
+    The lookup side is counted first; a side ``derived`` from a large input
+    is persisted by that count, so the join reuses it instead of computing
+    it again (a lost block is recomputed from its plan). Up to ``max_rows``
+    rows it is broadcast: the big side is then never shuffled, which also
+    makes a hot key harmless. Above that the join falls back to a shuffle
+    join, where adaptive execution splits skewed partitions.
     """
     if derived:
-        small = materialize(small)
+        small = small.persist(StorageLevel.MEMORY_AND_DISK)
     if small.count() <= max_rows:
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)

@@ -1,9 +1,7 @@
 """The location registry: current rows per request term, and city-name resolution.
 
-The registry is small next to the topic. Resolution therefore works on the
-*distinct* decoded city names: they are normalized once, matched to the
-registry, and the resulting directory is joined back to the readings with a
-size-checked broadcast, so the readings themselves are never shuffled for it.
+The registry is small next to the topic: its per-name and per-term tables
+are counted and broadcast, so resolving readings is a map-side lookup.
 """
 
 from __future__ import annotations
@@ -60,26 +58,16 @@ def registry_by_name(locations: DataFrame) -> DataFrame:
     return keyed.groupBy("_name_key").agg(winner.alias("w")).select("_name_key", "w.*")
 
 
-def name_directory(decoded: DataFrame, locations: DataFrame) -> DataFrame:
-    """Map every distinct decoded ``CityName`` to its registered place.
-
-    Only distinct names are normalized (the partial aggregate runs before the
-    shuffle, so a city holding a large share of the topic costs one row per
-    task). Names without a registry match are left out.
-    """
-    names = decoded.select("CityName").where(F.col("CityName").isNotNull()).distinct()
-    keyed = names.select("CityName", name_key(F.col("CityName")).alias("_name_key"))
-    registry = registry_by_name(locations)
-    return keyed.join(registry, "_name_key", "inner").drop("_name_key")
-
-
 def resolve(decoded: DataFrame, locations: DataFrame, how: str = "left") -> DataFrame:
     """Attach ``location_id``, ``city_name``, ``country_code`` and ``term`` by city name.
 
+    The name key is a JVM expression computed on each reading; the registry
+    side (one row per key) is counted and broadcast when small, so readings
+    are never shuffled for the lookup and a busy city costs nothing extra.
     ``how='inner'`` keeps only readings whose name matched a registered place.
     """
-    directory = name_directory(decoded, locations)
-    return lookup_join(decoded, directory, "CityName", how, derived=True)
+    keyed = decoded.withColumn("_name_key", name_key(F.col("CityName")))
+    return lookup_join(keyed, registry_by_name(locations), "_name_key", how).drop("_name_key")
 
 
 def label_by_term(responses: DataFrame, locations: DataFrame) -> DataFrame:

@@ -7,6 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table held in fewer input splits than the session has cores.
+
+    Row-wise work on the topic (JSON decoding) is CPU-bound; a small table
+    stored as a single row group would otherwise be decoded by one task.
+    Tables with at least as many splits as cores, as every large input has,
+    are returned unchanged, so this never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
     """Read one Parquet table of a data folder, selecting only the needed columns.
 
@@ -14,7 +28,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *columns: str) ->
     later filters down into the same scan.
     """
     df = spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
-    return df.select(*columns) if columns else df
+    return spread(df.select(*columns) if columns else df)
 
 
 def messages(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
