@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from meteolake.functions.order import newest
 from meteolake.operators import registry
-from meteolake.operators.joins import lookup_join
+from meteolake.operators.joins import lookup_join, write_table
 from meteolake.operators.responses import collect_observations
 from meteolake.operators.views import latest_per_key
 from meteolake.plans.common import city_readings, clean, job, usable
@@ -371,3 +371,64 @@ def reconcile_responses_topic(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("readings", F.lit(0)).alias("readings"),
     )
     return both.where(F.col("polls") != F.col("readings"))
+
+
+def sigma_clip(values: DataFrame, sigmas: float = 3.0) -> DataFrame:
+    """Iterative sigma clipping of ``value`` per ``location_id``.
+
+    Each round computes, per place still clipping, the mean and population
+    standard deviation of the values kept so far and drops values farther
+    than ``sigmas`` deviations; a place stops after a round that drops
+    nothing. The kept set is the values within every earlier round's bound,
+    so the state per place is just the list of round statistics: each round
+    is one partially aggregated pass over the values joined with a small
+    per-place state table, and only a count of places still clipping
+    reaches the driver.
+    """
+    def stats(df: DataFrame) -> DataFrame:
+        return df.groupBy("location_id").agg(
+            F.count(F.lit(1)).alias("n"), F.avg("value").alias("m"), F.stddev_pop("value").alias("s")
+        )
+
+    first = stats(values)
+    state = write_table(first.select(
+        "location_id",
+        F.col("n").alias("total"),
+        F.col("n").alias("n_last"),
+        F.array(F.struct("m", "s")).alias("bounds"),
+        F.lit(0).alias("rounds"),
+        F.lit(False).alias("done"),
+        F.col("m").alias("mean"),
+        F.col("s").alias("std"),
+    ), "clip-state")
+    while state.where("NOT done").limit(1).count():
+        active = state.where("NOT done").select("location_id", "bounds")
+        joined = lookup_join(values, active, "location_id", "inner")
+        inside = F.forall("bounds", lambda b: F.abs(F.col("value") - b["m"]) <= F.lit(sigmas) * b["s"])
+        kept = stats(joined.where(inside))
+        step = state.join(kept.withColumnRenamed("n", "k"), "location_id", "left")
+        same = F.coalesce(F.col("k") == F.col("n_last"), F.lit(False))
+        running = ~F.col("done") & F.col("k").isNotNull()
+        state = write_table(step.select(
+            "location_id", "total",
+            F.when(running, F.col("k")).otherwise(F.col("n_last")).alias("n_last"),
+            F.when(running & ~same, F.concat("bounds", F.array(F.struct("m", "s")))).otherwise(F.col("bounds"))
+            .alias("bounds"),
+            (F.col("rounds") + F.when(running & ~same, 1).otherwise(0)).alias("rounds"),
+            (F.col("done") | same | F.col("k").isNull()).alias("done"),
+            F.when(running, F.col("m")).otherwise(F.col("mean")).alias("mean"),
+            F.when(running, F.col("s")).otherwise(F.col("std")).alias("std"),
+        ), "clip-state")
+    return state.select(
+        "location_id", "mean", "std", F.col("n_last").alias("kept"),
+        (F.col("total") - F.col("n_last")).alias("removed"), F.col("rounds").cast("int").alias("rounds"),
+    )
+
+
+@job
+def sigma_clipped_city_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Robust mean temperature per place: clip beyond three standard deviations until stable."""
+    values = city_readings(spark, data_dir).where(usable("Temperature")).select(
+        "location_id", F.col("Temperature").alias("value")
+    )
+    return sigma_clip(write_table(values, "clip-values"))
