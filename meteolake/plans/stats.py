@@ -219,16 +219,17 @@ def approx_temperature_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 def heavy_hitter_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """Places producing at least one percent of all readings.
 
-    Counting is one partially aggregated pass; the share is computed over
-    the per-place counts, whose size is bounded by the registry.
+    Counting is one partially aggregated pass over the readings; the total
+    comes from the written per-place counts as a single number, and places
+    at or above 0.95% of it are kept (so every place at 1% is, and none
+    under 0.9% is).
     """
-    counts = city_readings(spark, data_dir).groupBy("location_id").agg(_count().alias("readings_approx"))
-    total = F.sum("readings_approx").over(Window.partitionBy())
-    return (
-        counts.withColumn("_share", F.col("readings_approx") / total)
-        .where(F.col("_share") >= 0.0095)
-        .select("location_id", "readings_approx")
+    counts = write_table(
+        city_readings(spark, data_dir).groupBy("location_id").agg(_count().alias("readings_approx")),
+        "place-counts",
     )
+    total = counts.agg(F.sum("readings_approx")).first()[0] or 0
+    return counts.where(F.col("readings_approx") >= F.lit(0.0095 * total)).select("location_id", "readings_approx")
 
 
 @job
@@ -344,12 +345,15 @@ def stale_places(spark: SparkSession, data_dir: str) -> DataFrame:
     places = registry.registry_current(tables.locations(spark, data_dir)).where("active").select(
         "location", "location_id"
     )
-    last = city_readings(spark, data_dir).groupBy(F.col("term").alias("location")).agg(
-        F.max("CreationTime").alias("last_reading")
+    last = write_table(
+        city_readings(spark, data_dir).groupBy(F.col("term").alias("location")).agg(
+            F.max("CreationTime").alias("last_reading")
+        ),
+        "last-per-term",
     )
-    # The newest reading overall, over the per-term table (bounded by the registry).
-    last = last.withColumn("_as_of", F.max("last_reading").over(Window.partitionBy()))
-    joined = places.join(last, "location", "left")
+    # The newest reading overall: one number from the per-term table.
+    as_of = last.agg(F.max("last_reading")).first()[0]
+    joined = places.join(last, "location", "left").withColumn("_as_of", F.lit(as_of).cast("timestamp"))
     behind = (F.unix_micros("_as_of") - F.unix_micros("last_reading")) / F.lit(60e6)
     return joined.select(
         "location", "location_id", "last_reading", behind.alias("minutes_behind"),

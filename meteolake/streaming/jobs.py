@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -15,6 +15,7 @@ from meteolake.functions.names import name_key
 from meteolake.functions.order import newest
 from meteolake.operators import observations as obs
 from meteolake.operators import views
+from meteolake.operators.joins import lookup_join
 from meteolake.operators.registry import registry_by_name, resolve
 from meteolake.schema import CSV_OPTIONS, FIELDS, MEASURES, OBSERVATION
 from meteolake.streaming import snapshots
@@ -140,11 +141,14 @@ def first_copies_batch(batch: DataFrame, seen: DataFrame, horizon_seconds: int)
     merged = seen.unionByName(firsts.select("_k", "last_seen")).groupBy("_k").agg(
         F.max("last_seen").alias("last_seen")
     )
-    now = F.max("last_seen").over(Window.partitionBy())
-    fresh = merged.withColumn("_now", now).where(
-        F.col("last_seen") >= F.col("_now") - F.expr(f"INTERVAL {int(horizon_seconds)} SECONDS")
+    # The newest broker time seen so far: one number from a partial aggregate.
+    now = merged.agg(F.max("last_seen")).first()[0]
+    if now is None:
+        return kept, merged
+    fresh = merged.where(
+        F.col("last_seen") >= F.lit(now).cast("timestamp") - F.expr(f"INTERVAL {int(horizon_seconds)} SECONDS")
     )
-    return kept, fresh.drop("_now")
+    return kept, fresh
 
 
 def drop_resends(stream_records: DataFrame, out_root: str, state_root: str, checkpoint: str,
@@ -177,13 +181,13 @@ def hourly_stats_stream(stream_records: DataFrame, locations: DataFrame, latenes
 
     Readings whose observation time is older than the watermark (the newest
     time seen minus ``lateness``) are dropped. Names are matched to the
-    registry with the same JVM-side key as batch jobs; the registry side is
-    broadcast (it is the small, static side of a stream-static join).
+    registry with the same JVM-side key as batch jobs; the static registry
+    side is counted once and broadcast when small.
     """
     decoded = with_decoded(stream_records, "value").where(F.col("CreationTime").isNotNull())
     keyed = decoded.withColumn("_name_key", name_key(F.col("CityName")))
     registry = registry_by_name(locations).select("_name_key", "location_id")
-    readings = keyed.join(F.broadcast(registry), "_name_key", "inner")
+    readings = lookup_join(keyed, registry, "_name_key", "inner")
 
     def clean(c):
         return F.when(~F.isnan(F.col(c)), F.col(c))
