@@ -8,7 +8,7 @@ status and body. The provider key stays inside ``fetch``; it never appears
 in rows or logs.
 
 Polling cannot be replayed: a retried task would ask again and may get
-another answer. The streaming driver therefore writes each tick under its
+another answer. The streaming poller therefore writes each tick under its
 batch id once, and readers take one complete copy per tick.
 """
 
