@@ -31,7 +31,8 @@ def strict_json_text(text: Column) -> Column:
     non-numeric numbers that the message parser accepts; this copy is only
     used to list keys.
     """
-    return F.regexp_replace(text, r"(?<=[:,\[]\s{0,32})(NaN|-?Infinity)", "0")
+    needs = text.contains("NaN") | text.contains("Infinity")
+    return F.when(needs, F.regexp_replace(text, r"(?<=[:,\[]\s{0,32})(NaN|-?Infinity)", "0")).otherwise(text)
 
 
 def parse_wrapped(text: Column, int_rain: bool = False) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from meteolake.config import scratch_path
 from meteolake.functions.decode import DECODE_OPTIONS, is_blank, message_text, strict_json_text, with_decoded
+from meteolake.operators.joins import write_table
 from meteolake.plans.common import job, usable
 from meteolake.schema import FIELDS
 from meteolake.sources import tables
@@ -147,7 +148,8 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     decoded = with_decoded(records, "value", flags=True).where("_is_object")
     keys = F.array_distinct(F.json_object_keys(strict_json_text(F.col("_text"))))
-    objects = decoded.select(F.coalesce(keys, F.array().cast("array<string>")).alias("keys"))
+    # Key lists are written once: both report parts read them.
+    objects = write_table(decoded.select(F.coalesce(keys, F.array().cast("array<string>")).alias("keys")), "key-lists")
     schema_keys = F.array(*[F.lit(n) for n in FIELDS])
     lowered = [n.lower() for n in FIELDS]
     extra = (
