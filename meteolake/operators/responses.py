@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meteolake.functions.decode import DECODE_OPTIONS
+from meteolake.functions.encode import message_value, unkeyed
 from meteolake.operators.registry import label_by_term
 from meteolake.schema import RESPONSE_PATHS
+from meteolake.sources.topic import Transport, write_batch
 
 # The five keys required under data.values, in the provider's order.
 REQUIRED_KEYS = [path for path, _ in RESPONSE_PATHS]
@@ -101,3 +103,12 @@ def collect_observations(responses: DataFrame, locations: DataFrame) -> DataFram
         *[name for _, name in RESPONSE_PATHS],
         F.date_trunc("minute", "received_at").alias("CreationTime"),
     )
+
+
+def publish_observations(observations: DataFrame, transport: Transport) -> None:
+    """Publish collected observations to the topic as unkeyed UTF-8 JSON messages.
+
+    Every key is written, nulls included, with the time as minute text;
+    one message per observation row (a poll landed twice was collected once).
+    """
+    write_batch(observations.select(unkeyed().alias("key"), message_value().alias("value")), transport)

@@ -86,3 +86,22 @@ def test_encode_then_decode_round_trip(spark):
     assert back[0].CityName == "Tunis" and back[0].WindSpeed == 1e7 and back[0].WindDirection == 0.0001
     assert back[0].CreationTime == dt.datetime(2026, 3, 1, 10, 0) and back[0].Humidity is None
     assert all(back[1][k] is None for k in ["CityName", "Temperature", "CreationTime"])
+
+
+def test_published_observations_decode_back(spark, scratch):
+    import os
+
+    from meteolake.sources.topic import files
+
+    registry = spark.createDataFrame(
+        [(7, "tunis", "Tunis", "TN", True, T0)],
+        "location_id BIGINT, location STRING, city_name STRING, country_code STRING, active BOOLEAN, added_at TIMESTAMP",
+    )
+    observations = resp.collect_observations(polls(spark, [GOOD, GOOD]), registry)
+    folder = os.path.join(scratch, "topic")
+    resp.publish_observations(observations, files(folder))
+    published = spark.read.parquet(folder)
+    assert published.count() == 2 and published.where("key IS NOT NULL").count() == 0
+    back = decode_messages(published.select("value", F.lit(0).alias("partition"),
+                                            F.monotonically_increasing_id().alias("offset"))).collect()
+    assert {(r.CityName, r.Temperature, r.CreationTime) for r in back} == {("Tunis", 18.5, dt.datetime(2026, 3, 1, 10, 0))}
