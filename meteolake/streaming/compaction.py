@@ -1,12 +1,15 @@
 """Compaction of the history folder the streaming sink keeps appending to.
 
 The sink's folder stays as it is (its commit log must keep matching its
-files). Compaction writes a *generation*: the rows of every sink file seen
-so far, rewritten into a few large files, plus the list of sink files it
-absorbed. A generation counts once both parts are committed. Readers take
-the newest complete generation and add the rows of sink files it has not
-absorbed, so every row is read exactly once before, during and after a
-compaction, while the sink keeps appending.
+files). Each compaction writes a *generation*: the rows of the sink files
+no earlier generation absorbed, rewritten into a few large files, plus the
+list of those sink files. A generation counts once both parts are
+committed, so a compaction that dies half way is ignored and its files are
+absorbed by the next one. Readers take every complete generation and add
+the rows of sink files none of them absorbed, so every row is read exactly
+once before, during and after a compaction while the sink keeps appending.
+Each compaction costs only the data that arrived since the previous one.
+Compactions of one history run one at a time.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from __future__ import annotations
 import math
 import os
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +34,8 @@ FILES = "files"
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 
 
-def _generations(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+def generations(spark: SparkSession, root: str) -> list[str]:
+    """Paths of the complete generations, oldest first."""
     gens = []
     for name in fs.child_dirs(spark, root):
         if not name.startswith(PREFIX):
@@ -40,51 +45,37 @@ def _generations(spark: SparkSession, root: str) -> list[tuple[int, str]]:
             spark, os.path.join(path, FILES, "_SUCCESS")
         ):
             gens.append((int(name[len(PREFIX):].split("-")[0]), path))
-    return sorted(gens)
+    return [p for _, p in sorted(gens)]
 
 
-def newest_generation(spark: SparkSession, root: str) -> str | None:
-    """Path of the newest complete generation, if any."""
-    gens = _generations(spark, root)
-    return gens[-1][1] if gens else None
-
-
-def _sink_rows(spark: SparkSession, sink: str) -> DataFrame:
-    return history.read_folder(spark, sink).withColumn("_file", F.col("_metadata.file_path"))
-
-
-def _not_absorbed(spark: SparkSession, sink: str, gen: str | None) -> DataFrame:
-    rows = _sink_rows(spark, sink)
-    if gen is None:
+def _not_absorbed(spark: SparkSession, sink: str, gens: list[str]) -> DataFrame:
+    rows = history.read_folder(spark, sink).withColumn("_file", F.col("_metadata.file_path"))
+    if not gens:
         return rows
-    absorbed = spark.read.parquet(os.path.join(gen, FILES)).select(F.col("file").alias("_file"))
+    absorbed = spark.read.parquet(*[os.path.join(g, FILES) for g in gens]).select(F.col("file").alias("_file"))
     return lookup_join(rows, absorbed, "_file", "left_anti")
 
 
 def read_history(spark: SparkSession, sink: str, root: str) -> DataFrame:
-    """All history rows: newest generation plus sink files it has not absorbed."""
-    gen = newest_generation(spark, root)
-    fresh = _not_absorbed(spark, sink, gen).select(*FIELDS)
-    if gen is None:
-        return fresh
-    return history.read_folder(spark, os.path.join(gen, DATA)).unionByName(fresh)
+    """All history rows: every complete generation plus sink files none absorbed."""
+    gens = generations(spark, root)
+    parts = [history.read_folder(spark, os.path.join(g, DATA)) for g in gens]
+    parts.append(_not_absorbed(spark, sink, gens).select(*FIELDS))
+    return reduce(DataFrame.unionByName, parts)
 
 
-def compact(spark: SparkSession, sink: str, root: str, target_bytes: int = TARGET_FILE_BYTES) -> str:
-    """Write a new generation holding every row of the sink so far in few files."""
-    previous = newest_generation(spark, root)
+def compact(spark: SparkSession, sink: str, root: str, target_bytes: int = TARGET_FILE_BYTES) -> str | None:
+    """Write a generation with the sink rows that arrived since the last one."""
+    gens = generations(spark, root)
     # Pin the set of sink files once: rows and the absorbed-file list must
     # come from the same listing even if the sink commits meanwhile.
-    fresh = materialize(_not_absorbed(spark, sink, previous))
-    rows = fresh.select(*FIELDS)
+    fresh = materialize(_not_absorbed(spark, sink, gens))
     absorbed = fresh.select(F.col("_file").alias("file")).distinct()
-    if previous is not None:
-        rows = history.read_folder(spark, os.path.join(previous, DATA)).unionByName(rows)
-        absorbed = spark.read.parquet(os.path.join(previous, FILES)).unionByName(absorbed)
-    size = fs.total_bytes(spark, sink) + (fs.total_bytes(spark, previous) if previous else 0)
-    n_files = max(1, math.ceil(size / target_bytes))
-    number = (_generations(spark, root)[-1][0] + 1) if previous else 0
+    if absorbed.limit(1).count() == 0:
+        return None
+    n_files = max(1, math.ceil(fs.total_bytes(spark, fresh.inputFiles()[0].rsplit("/", 1)[0]) / target_bytes))
+    number = len(fs.child_dirs(spark, root))
     path = os.path.join(root, f"{PREFIX}{number:08d}-{uuid.uuid4().hex[:8]}")
-    history.write_folder(rows.repartition(n_files), os.path.join(path, DATA), mode="errorifexists")
+    history.write_folder(fresh.select(*FIELDS).repartition(n_files), os.path.join(path, DATA), mode="errorifexists")
     absorbed.write.mode("errorifexists").parquet(os.path.join(path, FILES))
     return path

@@ -132,3 +132,17 @@ def test_compaction_keeps_every_row_once_while_sink_appends(spark, topic, scratc
     assert multiset(compaction.read_history(spark, sink, root)) == multiset(history_from_records(topic))
     compaction.compact(spark, sink, root)
     assert multiset(compaction.read_history(spark, sink, root)) == multiset(history_from_records(topic))
+
+
+def test_compaction_generations_hold_only_new_rows(spark, topic, scratch):
+    src, sink, root = (os.path.join(scratch, n) for n in ("src", "sink", "gen"))
+    transport = files(src, max_files=1)
+    sizes = []
+    for parts in ([0, 1], [2, 3, 4], [5, 6, 7]):
+        land(topic, src, parts)
+        run(start_ingest(spark, transport, sink, os.path.join(scratch, "ck"), available_now=True, console=False))
+        gen = compaction.compact(spark, sink, root)
+        sizes.append(history.read_folder(spark, os.path.join(gen, "data")).count())
+    assert compaction.compact(spark, sink, root) is None
+    assert sum(sizes) == topic.count()
+    assert multiset(compaction.read_history(spark, sink, root)) == multiset(history_from_records(topic))
