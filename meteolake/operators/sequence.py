@@ -29,19 +29,21 @@ def with_chunks(df: DataFrame, key: str, time_col: str, target: int = DEFAULT_TA
     several scans over one input chunks it once.
 
     The bucket width of a key is its time span times ``target`` over its
-    row count, never below one second, so a busy key gets narrow buckets.
+    row count, never below one microsecond, so a busy key gets narrow
+    buckets; only rows sharing one microsecond stay together.
     """
-    secs = F.unix_micros(time_col) / F.lit(1e6)
+    micros = F.unix_micros(time_col)
     stats = df.groupBy(key).agg(
-        F.count(F.lit(1)).alias("_n"), F.min(secs).alias("_t0"), F.max(secs).alias("_t1")
+        F.count(F.lit(1)).alias("_n"), F.min(micros).alias("_t0"), F.max(micros).alias("_t1")
     )
     stats = stats.select(
         key, "_t0",
-        F.greatest(F.lit(1.0), (F.col("_t1") - F.col("_t0") + 1) * F.lit(float(target)) / F.col("_n"))
-        .alias("_width"),
+        F.greatest(
+            F.lit(1.0), (F.col("_t1") - F.col("_t0") + 1).cast("double") * F.lit(float(target)) / F.col("_n")
+        ).alias("_width"),
     )
     joined = lookup_join(df, stats, key, "inner", derived=True)
-    chunk = F.floor((secs - F.col("_t0")) / F.col("_width")).cast("long")
+    chunk = F.floor((micros - F.col("_t0")).cast("double") / F.col("_width")).cast("long")
     return joined.withColumn("_chunk", chunk).drop("_t0", "_width")
 
 
