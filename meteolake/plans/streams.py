@@ -172,7 +172,6 @@ def history_backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = merge_counts(archive, topic_history(spark, data_dir))
     path = scratch_path(spark, "merged-history")
     insert_new(path, merged)
-    insert_new(path, merged)
     return spark.read.parquet(path)
 
 
