@@ -146,3 +146,32 @@ def test_compaction_generations_hold_only_new_rows(spark, topic, scratch):
     assert compaction.compact(spark, sink, root) is None
     assert sum(sizes) == topic.count()
     assert multiset(compaction.read_history(spark, sink, root)) == multiset(history_from_records(topic))
+
+
+def test_stream_quarantine_splits_like_the_batch_rules(spark, topic, scratch):
+    from meteolake.plans.topic import classify
+
+    src, clean, held = (os.path.join(scratch, n) for n in ("src", "clean", "held"))
+    for parts in ([0, 1, 2], [3, 4], [5, 6, 7]):
+        land(topic, src, parts)
+    classified = classify(read_stream(spark, files(src, max_files=1)))
+    run(jobs.start_quarantine(classified, clean, held, os.path.join(scratch, "ck")))
+    ok = {(r.partition, r.offset) for r in spark.read.parquet(clean).collect()}
+    bad = {(r.partition, r.offset, r.reason) for r in spark.read.parquet(held).collect()}
+    want = classify(topic).collect()
+    assert ok == {(r.partition, r.offset) for r in want if r.status == "ok"}
+    assert bad == {(r.partition, r.offset, r.reason) for r in want if r.status != "ok"}
+
+
+def test_replay_starts_at_given_offsets(spark, topic, scratch):
+    src = os.path.join(scratch, "src")
+    land(topic, src, list(range(8)))
+    starts = {0: 100, 3: 10**9}
+    out = os.path.join(scratch, "out")
+    decoded = with_decoded(read_stream(spark, files(src), starts), "value", ["partition", "offset"])
+    run(jobs.start_file_sink(spark, decoded, out, os.path.join(scratch, "c1")))
+    got = {(r.partition, r.offset) for r in spark.read.parquet(out).collect()}
+    want = {(r.partition, r.offset) for r in topic.collect() if r.offset >= starts.get(r.partition, -1)}
+    assert got == want and not any(p == 3 for p, _ in got)
+    with pytest.raises(RuntimeError):
+        jobs.start_file_sink(spark, decoded, out, os.path.join(scratch, "c2"))
