@@ -175,3 +175,41 @@ def test_replay_starts_at_given_offsets(spark, topic, scratch):
     assert got == want and not any(p == 3 for p, _ in got)
     with pytest.raises(RuntimeError):
         jobs.start_file_sink(spark, decoded, out, os.path.join(scratch, "c2"))
+
+
+def test_hourly_stream_drops_late_readings(spark, scratch):
+    import datetime as dt
+
+    from meteolake.functions.encode import message_value
+
+    src, out = os.path.join(scratch, "src"), os.path.join(scratch, "out")
+    t0 = dt.datetime(2026, 3, 1)
+    registry = spark.createDataFrame(
+        [(1, "a", "Aville", "AA", True, t0)],
+        "location_id BIGINT, location STRING, city_name STRING, country_code STRING, active BOOLEAN, added_at TIMESTAMP",
+    )
+    # Late rows are judged against the watermark of the batch before, so a
+    # reading from 07:00 arriving in the third batch is behind 08:50 and dropped.
+    batches = [
+        [t0.replace(hour=10, minute=m) for m in (0, 20, 50)],
+        [t0.replace(hour=13, minute=30)],
+        [t0.replace(hour=7), t0.replace(hour=16)],
+    ]
+    offset = 0
+    for times in batches:
+        # Made-up readings encoded as topic records.
+        rows = []
+        for ct in times:
+            rows.append(("Aville", 10.0, 50.0, 0.0, 1.0, 90.0, ct, offset, ct))
+            offset += 1
+        df = spark.createDataFrame(rows, "CityName STRING, Temperature DOUBLE, Humidity DOUBLE, RainIntensity DOUBLE, "
+                                         "WindSpeed DOUBLE, WindDirection DOUBLE, CreationTime TIMESTAMP, "
+                                         "offset BIGINT, timestamp TIMESTAMP")
+        df.select(F.lit(None).cast("binary").alias("key"), message_value().alias("value"), F.lit("obs-feed").alias("topic"),
+                  F.lit(0).alias("partition"), "offset", "timestamp", F.lit(0).alias("timestampType")) \
+            .coalesce(1).write.mode("append").parquet(src)
+    stats = jobs.hourly_stats_stream(read_stream(spark, files(src, max_files=1)), registry, lateness="2 hours")
+    run(jobs.start_file_sink(spark, stats, out, os.path.join(scratch, "ck")))
+    got = {(r.window_start.hour, r.readings) for r in spark.read.parquet(out).collect()}
+    assert (10, 3) in got
+    assert all(h != 7 for h, _ in got)
