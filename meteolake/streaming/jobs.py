@@ -180,7 +180,9 @@ def hourly_stats_stream(stream_records: DataFrame, locations: DataFrame, latenes
     """Hourly per-place statistics that close once the watermark passes the hour.
 
     Readings whose observation time is older than the watermark (the newest
-    time seen minus ``lateness``) are dropped. Names are matched to the
+    time seen minus ``lateness``) are dropped; Spark judges a reading
+    against the watermark of the micro-batch before its own, so an hour that
+    was already written never receives another reading. Names are matched to the
     registry with the same JVM-side key as batch jobs; the static registry
     side is counted once and broadcast when small.
     """

@@ -213,3 +213,20 @@ def test_hourly_stream_drops_late_readings(spark, scratch):
     got = {(r.window_start.hour, r.readings) for r in spark.read.parquet(out).collect()}
     assert (10, 3) in got
     assert all(h != 7 for h, _ in got)
+
+
+def test_a_failing_sink_does_not_stop_the_history_sink(spark, topic, scratch):
+    src, out = os.path.join(scratch, "src"), os.path.join(scratch, "out")
+    land(topic, src, [0, 1, 2, 3])
+    land(topic, src, [4, 5, 6, 7])
+    transport = files(src, max_files=1)
+    history_q = start_ingest(spark, transport, out, os.path.join(scratch, "ck"), available_now=True, console=False)
+
+    def broken(batch, batch_id):
+        raise RuntimeError("sink down")
+
+    failing = (read_stream(spark, transport).writeStream.foreachBatch(broken)
+               .option("checkpointLocation", os.path.join(scratch, "ck-broken")).trigger(availableNow=True).start())
+    errors = await_all(history_q + [failing])
+    assert len(errors) == 1
+    assert multiset(history.read_folder(spark, out)) == multiset(history_from_records(topic))
