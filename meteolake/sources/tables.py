@@ -21,24 +21,26 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, *columns: str, parse: bool = False) -> DataFrame:
     """Read one Parquet table of a data folder, selecting only the needed columns.
 
     Selecting up front keeps the scan's ReadSchema minimal; Catalyst pushes
-    later filters down into the same scan.
+    later filters down into the same scan. Tables whose rows are parsed
+    (``parse``) are spread over the cores when they have few splits.
     """
     df = spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
-    return spread(df.select(*columns) if columns else df)
+    df = df.select(*columns) if columns else df
+    return spread(df) if parse else df
 
 
 def messages(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Topic records (key, value, topic, partition, offset, timestamp, timestampType)."""
-    return read_table(spark, data_dir, "messages", *columns)
+    return read_table(spark, data_dir, "messages", *columns, parse=True)
 
 
 def responses(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Landed provider responses, one row per poll plus landed copies."""
-    return read_table(spark, data_dir, "responses", *columns)
+    return read_table(spark, data_dir, "responses", *columns, parse=True)
 
 
 def locations(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -48,7 +50,7 @@ def locations(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 
 def history_lines(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """An archived history folder, one row per text line."""
-    return read_table(spark, data_dir, "history_lines", *columns)
+    return read_table(spark, data_dir, "history_lines", *columns, parse=True)
 
 
 def view_requests(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
