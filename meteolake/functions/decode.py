@@ -93,5 +93,5 @@ def stored_minute(ts: Column) -> Column:
 
 
 def is_blank(text: Column) -> Column:
-    """NULL, empty or only white space."""
-    return text.isNull() | (F.regexp_replace(text, r"^\s+|\s+$", "") == F.lit(""))
+    """NULL, empty or only white space (Unicode white space included)."""
+    return text.isNull() | (F.regexp_replace(text, r"(?U)^\s+|\s+$", "") == F.lit(""))

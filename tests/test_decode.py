@@ -127,3 +127,9 @@ def test_filter_on_decoded_field_parses_once(spark):
     decoded = decode_messages(records(spark, [GOOD])).where(F.col("CreationTime").isNotNull())
     plan = decoded._jdf.queryExecution().executedPlan().toString()
     assert plan.count("from_json") == 1
+
+
+def test_city_of_unicode_spaces_counts_as_missing(spark):
+    decoded = decode_messages(records(spark, ['{"CityName": "\\u00a0\\u2003"}', '{"CityName": "a\\u00a0"}']))
+    rows = with_missing_fields(decoded).orderBy("offset").collect()
+    assert rows[0]["missing"][0] == "CityName" and rows[1]["missing"][0] != "CityName"
