@@ -99,3 +99,33 @@ def resolve_city_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolved.select(
         "partition", "offset", F.col("CityName").alias("raw_city"), "location_id", "city_name"
     )
+
+
+@job
+def unresolved_city_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded city names that match no registered place, with how many messages carry them.
+
+    Tells the registry's keepers which names to add or map; NULL names are
+    not listed.
+    """
+    decoded = decoded_topic(spark, data_dir, with_time=True).select("CityName", "timestamp")
+    locs = tables.locations(spark, data_dir, "location_id", "location", "city_name", "country_code", "added_at")
+    unmatched = registry.resolve(decoded.where(F.col("CityName").isNotNull()), locs, how="left").where(
+        F.col("location_id").isNull()
+    )
+    return unmatched.groupBy("CityName").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.min("timestamp").alias("first_seen"),
+        F.max("timestamp").alias("last_seen"),
+    )
+
+
+@job
+def city_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw spelling of each registered place seen on the topic, with its message count."""
+    decoded = decoded_topic(spark, data_dir).select("CityName").where(F.col("CityName").isNotNull())
+    locs = tables.locations(spark, data_dir, "location_id", "location", "city_name", "country_code", "added_at")
+    resolved = registry.resolve(decoded, locs, how="inner")
+    return resolved.groupBy("location_id", "city_name", F.col("CityName").alias("spelling")).agg(
+        F.count(F.lit(1)).alias("messages")
+    )

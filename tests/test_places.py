@@ -57,3 +57,18 @@ def test_resolve_spelling_variants(spark):
     got = [(r.CityName, r.location_id) for r in resolve(decoded, registry(spark)).collect()]
     # Both registry rows named Rubébopel share one key; the higher id wins the tie on added_at.
     assert got == [("Rubébopel", 5), (" rubébopel ", 5), ("RUBÉBOPEL", 5), ("sfax", 3), ("Nowhere", None), (None, None)]
+
+
+def test_unresolved_and_variants_partition_the_named_messages(spark, sf0001):
+    from meteolake.plans import collection
+
+    unresolved = collection.unresolved_city_names(spark, sf0001)
+    variants = collection.city_name_variants(spark, sf0001)
+    resolved = collection.resolve_city_names(spark, sf0001)
+    named = resolved.where("raw_city IS NOT NULL")
+    missing = unresolved.agg(F.sum("messages")).first()[0] or 0
+    assert missing + variants.agg(F.sum("messages")).first()[0] == named.count()
+    assert missing == named.where("location_id IS NULL").count()
+    per_place = {r.location_id: r["sum(messages)"] for r in variants.groupBy("location_id").agg(F.sum("messages")).collect()}
+    counts = {r.location_id: r["count"] for r in named.where("location_id IS NOT NULL").groupBy("location_id").count().collect()}
+    assert per_place == counts
