@@ -124,7 +124,11 @@ def replay_from_offsets(spark: SparkSession, data_dir: str, starts: dict[int, in
 
 @job
 def compact_history_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the topic in several micro-batches, compact the history, read it back."""
+    """Ingest the topic into a history folder, compact the sink's files, read the table back.
+
+    Readers see the compacted generation plus any sink file it has not
+    absorbed, so the rows equal the ingested history exactly once.
+    """
     sink = scratch_path(spark, "history")
     root = scratch_path(spark, "compacted")
     _run(start_ingest(spark, topic_transport(data_dir), sink, scratch_path(spark, "ingest-ckpt"),
