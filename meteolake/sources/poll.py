@@ -78,8 +78,11 @@ def poll_places(places: DataFrame, fetch: Fetch, tick: dt.datetime, partitions:
 
 
 def start_polling(spark: SparkSession, locations: DataFrame, fetch: Fetch, landed_root: str,
-                  checkpoint: str, every: str = "60 seconds") -> StreamingQuery:
-    """Poll every active place once per tick, landing each tick under its batch id."""
+                  checkpoint: str, every: str = "60 seconds", trigger: dict | None = None) -> StreamingQuery:
+    """Poll every active place once per tick, landing each tick under its batch id.
+
+    ``trigger`` overrides the processing-time trigger (for a single catch-up run).
+    """
     ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
 
     def land(batch: DataFrame, batch_id: int) -> None:
@@ -89,7 +92,7 @@ def start_polling(spark: SparkSession, locations: DataFrame, fetch: Fetch, lande
     return (
         ticks.writeStream.foreachBatch(land)
         .option("checkpointLocation", checkpoint)
-        .trigger(processingTime=every)
+        .trigger(**(trigger or {"processingTime": every}))
         .start()
     )
 
