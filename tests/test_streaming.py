@@ -230,3 +230,15 @@ def test_a_failing_sink_does_not_stop_the_history_sink(spark, topic, scratch):
     errors = await_all(history_q + [failing])
     assert len(errors) == 1
     assert multiset(history.read_folder(spark, out)) == multiset(history_from_records(topic))
+
+
+def test_console_sink_sees_every_record(spark, topic, scratch):
+    src, out = os.path.join(scratch, "src"), os.path.join(scratch, "out")
+    land(topic, src, [0, 1, 2, 3])
+    land(topic, src, [4, 5, 6, 7])
+    queries = start_ingest(spark, files(src, max_files=1), out, os.path.join(scratch, "ck"),
+                           available_now=True, console=True, console_rows=2)
+    run(queries)
+    console = queries[1]
+    assert sum(p["numInputRows"] for p in console.recentProgress) == topic.count()
+    assert len([p for p in console.recentProgress if p["numInputRows"]]) == 2
