@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import math
 
 from pyspark.sql import functions as F
 
@@ -105,3 +106,15 @@ def test_published_observations_decode_back(spark, scratch):
     back = decode_messages(published.select("value", F.lit(0).alias("partition"),
                                             F.monotonically_increasing_id().alias("offset"))).collect()
     assert {(r.CityName, r.Temperature, r.CreationTime) for r in back} == {("Tunis", 18.5, dt.datetime(2026, 3, 1, 10, 0))}
+
+
+def test_non_finite_measures_are_bare_tokens(spark):
+    df = spark.createDataFrame(
+        [("NaN", float("nan"), float("inf"), float("-inf"), 1.0, None, dt.datetime(2026, 3, 1))],
+        "CityName STRING, Temperature DOUBLE, Humidity DOUBLE, RainIntensity DOUBLE, "
+        "WindSpeed DOUBLE, WindDirection DOUBLE, CreationTime TIMESTAMP",
+    )
+    text = bytes(df.select(message_value().alias("v")).first().v).decode()
+    obj = json.loads(text)
+    assert obj["CityName"] == "NaN" and obj["WindDirection"] is None
+    assert math.isnan(obj["Temperature"]) and obj["Humidity"] == float("inf") and obj["RainIntensity"] == float("-inf")
