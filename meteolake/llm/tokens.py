@@ -14,8 +14,10 @@ from collections.abc import Iterable
 import numpy as np
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
-#: Words kept per worker process; about 100 MB. A full cache starts afresh.
-CACHED_WORDS = 600_000
+#: Words kept per worker process; about 250 MB. A full cache starts afresh.
+CACHED_WORDS = 1_200_000
+#: New words encoded in one call.
+TOGETHER = 2_000
 ENDS = ".,!?:;|"
 
 _coders: dict[str, WordCoder] = {}
@@ -30,32 +32,59 @@ class WordCoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.words: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        #: Whether an id ends a word, where the vocabulary marks that.
+        self.ends = np.zeros(1 + max(vocabulary.values()), bool)
+        self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+
+    def each(self, pieces: list[str]) -> Iterable[bytes]:
+        """Ids of pieces one by one."""
+        return (np.array(code.ids, "<u4").tobytes()
+                for code in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False))
+
+    def together(self, pieces: list[str]) -> Iterable[bytes]:
+        """Ids of pieces made of letters, encoded as one text and parted at the ends of words."""
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(pieces)], add_special_tokens=False)[0].ids, "<u4")
+        stops = (4 * (np.flatnonzero(self.ends[ids]) + 1)).tolist()
+        if len(stops) != len(pieces):
+            return self.each(pieces)
+        data = ids.tobytes()
+        return (data[i:j] for i, j in zip([0, *stops], stops))  # starts are one more
 
     def learn(self, missing: Iterable[str]) -> None:
         """Encode new words. A word that ends in a letter and then
         punctuation is encoded as two pieces, as the tokenizer splits there too."""
-        words, pieces = self.words, {}
+        words, pieces, letters, others = self.words, [], set(), set()
         for word in missing:
             stem = word.rstrip(ENDS)
-            if not (stem and stem.isascii() and stem[-1].isalpha() and "<|" not in word):
-                stem = word
-            pieces[word] = (stem.lower() if stem.isascii() and "<|" not in stem else stem, word[len(stem):])
-        new = [p for p in {p for pair in pieces.values() for p in pair} if p not in words]
-        for piece, code in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            words[piece] = np.array(code.ids, "<u4").tobytes()
-        for word, (stem, end) in pieces.items():
-            words[word] = words[stem] + words[end]
+            if stem.isalpha():
+                # The tokenizer ignores case; two letters change case by context or length.
+                stem, end = (stem if "\u03a3" in stem or "\u0130" in stem else stem.lower()), word[len(stem):]
+                letters.add(stem)
+                if end:
+                    others.add(end)
+            else:
+                stem, end = word, ""
+                others.add(stem)
+            pieces.append((word, stem, end))
+        letters, others = ([p for p in found if p not in words] for found in (letters, others))
+        for i in range(0, len(letters), TOGETHER):
+            words.update(zip(letters[i:i + TOGETHER], self.together(letters[i:i + TOGETHER]), strict=True))
+        words.update(zip(others, self.each(others), strict=True))
+        for word, stem, end in pieces:
+            words[word] = words[stem] + words[end] if end else words[stem]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; NULL counts as empty."""
-        split = [WORDS.findall(text or "") for text in texts]
         if len(self.words) > CACHED_WORDS:
             self.words.clear()
-        missing = {w for words in split for w in words if w not in self.words}
-        if missing:
-            self.learn(missing)
-        get = self.words.__getitem__
-        return [b"".join(map(get, words)) for words in split]
+        get = self.words.get
+        split = [WORDS.findall(text or "") for text in texts]
+        found = [list(map(get, words)) for words in split]
+        self.learn({word for words, codes in zip(split, found, strict=True) if None in codes
+                    for word, code in zip(words, codes, strict=True) if code is None})
+        return [b"".join([get(word) if code is None else code for word, code in zip(words, codes, strict=True)]
+                         if None in codes else codes) for words, codes in zip(split, found, strict=True)]
 
 
 def coder(path: str) -> WordCoder:
