@@ -12,9 +12,11 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 from typing import Any
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,6 +73,9 @@ def fit(labelled: DataFrame, most: int = SAMPLE) -> dict[str, Any]:
     return {"languages": languages, "words": tables[0], "grams": tables[1:]}
 
 
+_readers: dict[str, Reader] = {}
+
+
 class Reader:
     """Scores words with a model and remembers them."""
 
@@ -119,6 +124,14 @@ class Reader:
         return self.model["languages"][best], min(1.0, float(total[n + best]) / len(words))
 
 
+def reader(shared: Broadcast, name: str) -> Reader:
+    """The worker's reader of a named model, kept from task to task with the words it has met."""
+    if name not in _readers:
+        _readers.clear()
+        _readers[name] = Reader(shared.value)
+    return _readers[name]
+
+
 def predicted(docs: DataFrame, model: dict[str, Any]) -> DataFrame:
     """Add lang_pred and score to ``docs`` (doc_id, text).
 
@@ -126,12 +139,12 @@ def predicted(docs: DataFrame, model: dict[str, Any]) -> DataFrame:
     text if the model saw no labelled one. Returns doc_id, lang_pred and
     score, a row per input row.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared, name = docs.sparkSession.sparkContext.broadcast(model), uuid4().hex
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader = Reader(shared.value)
+        own = reader(shared, name)
         for batch in slices(batches, "text", 4 << 20):
-            found = [reader.predict(text) for text in batch.column("text").to_pylist()]
+            found = [own.predict(text) for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([f[0] for f in found], pa.string()),
                  pa.array([f[1] for f in found], pa.float64())], ["doc_id", "lang_pred", "score"])
@@ -149,12 +162,12 @@ def in_known_language(docs: DataFrame) -> DataFrame:
     model = fit(docs)
     if not model["languages"]:
         return docs
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared, name = docs.sparkSession.sparkContext.broadcast(model), uuid4().hex
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader = Reader(shared.value)
+        own = reader(shared, name)
         for batch in slices(batches, "text", 4 << 20):
-            found = [reader.predict(text) for text in batch.column("text").to_pylist()]
+            found = [own.predict(text) for text in batch.column("text").to_pylist()]
             yield batch.filter(pa.array([lang != UNKNOWN and score >= LEAST_SCORE for lang, score in found], pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)

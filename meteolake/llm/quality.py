@@ -147,7 +147,7 @@ def fit(x: np.ndarray, good: np.ndarray) -> Trees:
     """Boost trees on rows of features and their labels; without both labels, the score is their mean."""
     share = good.mean() if len(good) else 0.5
     trees = Trees(float(np.log(np.clip(share, 0.01, 0.99) / np.clip(1 - share, 0.01, 0.99))))
-    if 0 < share < 1:
+    if len(good) and 0 < share < 1:
         cuts = [np.unique(np.quantile(column, np.linspace(0, 1, BINS)[1:-1], method="lower")) for column in x.T]
         binned = np.stack([np.searchsorted(edges, column, "left") for edges, column in zip(cuts, x.T, strict=True)], axis=1)
         for _ in range(TREES):

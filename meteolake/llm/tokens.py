@@ -23,6 +23,11 @@ ENDS = ".,!?:;|"
 _coders: dict[str, WordCoder] = {}
 
 
+def split_words(text: str) -> list[str]:
+    """The words of a text. str.split is faster, but also parts at four separators that are no white space here."""
+    return WORDS.findall(text) if any(c in text for c in "\x1c\x1d\x1e\x1f") else text.split()
+
+
 class WordCoder:
     """Encodes texts to little-endian unsigned 32-bit ids."""
 
@@ -79,7 +84,7 @@ class WordCoder:
         if len(self.words) > CACHED_WORDS:
             self.words.clear()
         get = self.words.get
-        split = [WORDS.findall(text or "") for text in texts]
+        split = [split_words(text or "") for text in texts]
         found = [list(map(get, words)) for words in split]
         self.learn({word for words, codes in zip(split, found, strict=True) if None in codes
                     for word, code in zip(words, codes, strict=True) if code is None})
