@@ -10,12 +10,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meteolake.schema import DECODE_TIME_FORMAT, FIELDS, observation_schema
+from meteolake.schema import DECODE_TIME_FORMAT, FIELDS, MEASURES, observation_schema
 
 # Options for parsing a message: strict time texts with optional seconds,
 # read in UTC whatever the session's zone. Epoch integers are accepted by
 # the JSON reader itself. Bare NaN stays a number.
-DECODE_OPTIONS = {"timestampFormat": DECODE_TIME_FORMAT, "timeZone": "UTC"}
+DECODE_OPTIONS = {"timestampFormat": DECODE_TIME_FORMAT, "timeZone": "UTC", "allowSingleQuotes": "false"}
+
+# Key of an object put behind a text before it is parsed. If the parser does
+# not find it there, the text itself closed the wrapper.
+END_KEY = "end of text"
+END_FIELD = T.StructField(END_KEY, T.IntegerType())
+
+# The JSON reader takes these words for numbers even in quotes.
+QUOTED_NUMBER = r'"\s*:\s*"[+-]?(?:NaN|INF|Infinity)"'
 
 
 def message_text(value: Column | str = "value") -> Column:
@@ -32,25 +40,41 @@ def strict_json_text(text: Column) -> Column:
     used to list keys.
     """
     needs = text.contains("NaN") | text.contains("Infinity")
-    return F.when(needs, F.regexp_replace(text, r"(?<=[:,\[]\s{0,32})(NaN|-?Infinity)", "0")).otherwise(text)
+    return F.when(needs, F.regexp_replace(text, r"([:,\[]\s*)(?:NaN|-?Infinity)", "$1 0")).otherwise(text)
+
+
+def wrapped(text: Column) -> Column:
+    """The text as the first of two elements of a JSON array; the second is the end mark."""
+    return F.concat(F.lit("["), text, F.lit(f',{{"{END_KEY}":1}}]'))
+
+
+def without_quoted_numbers(text: Column, keys: list[str]) -> Column:
+    """The text with quoted NaN and Infinity under ``keys`` replaced by null."""
+    quoted = f'"({"|".join(keys)}){QUOTED_NUMBER}'
+    needs = text.contains('NaN"') | text.contains('INF"') | text.contains('Infinity"')
+    return F.when(needs, F.regexp_replace(text, quoted, '"$1":null')).otherwise(text)
 
 
 def parse_wrapped(text: Column, int_rain: bool = False) -> Column:
-    """Parse the text as ``[text]`` into an array of observation structs.
+    """Parse the text, with an end mark behind it, into an array of observation structs.
 
-    One parse answers two questions: the array has exactly one non-NULL
-    element precisely when the text is one JSON object with nothing after
-    it, and that element holds the fields, each converted on its own (a bad
-    field gives NULL for that field only).
+    One parse answers two questions: the array holds one object and the end
+    mark precisely when the text is one JSON object with nothing after it,
+    and that object holds the fields, each converted on its own (a bad
+    field gives NULL for that field only). A number given as city name keeps
+    its text as written.
     """
-    schema = T.ArrayType(observation_schema(int_rain))
-    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), schema, DECODE_OPTIONS)
+    fields = observation_schema(int_rain)
+    city = r'("CityName"\s*:\s*)(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*[,}])'
+    exact = F.when(text.rlike(city), F.regexp_replace(text, city, '$1"$2"')).otherwise(text)
+    return F.from_json(wrapped(without_quoted_numbers(exact, MEASURES)),
+                       T.ArrayType(T.StructType([*fields.fields, END_FIELD])), DECODE_OPTIONS)
 
 
 def object_ok(parsed: Column, text: Column) -> Column:
-    """True when the parsed wrapper holds exactly one JSON object."""
+    """True when the parsed wrapper holds exactly one JSON object and the end mark."""
     return F.coalesce(
-        (F.size(parsed) == F.lit(1)) & parsed[0].isNotNull() & text.rlike(r"^\s*\{"),
+        (F.size(parsed) == F.lit(2)) & parsed[0].isNotNull() & (parsed[1][END_KEY] == 1) & text.rlike(r"^\s*\{"),
         F.lit(False),
     )
 

@@ -1,8 +1,8 @@
 """Provider responses: extraction, validation, labelling and collection.
 
-A landed response keeps the whole provider body as text. Everything here is
-a projection or a size-checked lookup join over the responses, so it scales
-with the number of polls and never shuffles the bodies.
+A landed response keeps the whole provider body as text. Bodies are parsed
+where they are read; landed copies are removed and terms are looked up on
+the few columns that parsing leaves.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meteolake.functions.decode import DECODE_OPTIONS
+from meteolake.functions.decode import DECODE_OPTIONS, END_FIELD, object_ok, without_quoted_numbers, wrapped
 from meteolake.functions.encode import message_value, unkeyed
 from meteolake.operators.registry import label_by_term
 from meteolake.schema import RESPONSE_PATHS
@@ -26,10 +26,6 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
     return responses.dropDuplicates(["response_id"])
 
 
-def _wrapped(body):
-    return F.concat(F.lit("["), body, F.lit("]"))
-
-
 def _values_schema(value_type: T.DataType) -> T.ArrayType:
     values = (
         T.MapType(T.StringType(), T.StringType())
@@ -37,14 +33,10 @@ def _values_schema(value_type: T.DataType) -> T.ArrayType:
         else T.StructType([T.StructField(path, value_type) for path in REQUIRED_KEYS])
     )
     return T.ArrayType(
-        T.StructType([T.StructField("data", T.StructType([T.StructField("values", values)]))])
+        T.StructType([T.StructField("data", T.StructType([T.StructField("values", values)])), END_FIELD])
     )
 
 
-def _one_object(parsed):
-    return F.coalesce((F.size(parsed) == 1) & parsed[0].isNotNull(), F.lit(False))
-
-
 def with_measurements(responses: DataFrame, body: str = "body") -> DataFrame:
     """Add the five readings under ``data.values`` as DOUBLE columns.
 
@@ -52,9 +44,10 @@ def with_measurements(responses: DataFrame, body: str = "body") -> DataFrame:
     other type gives NULL; a body that is not exactly one JSON object gives
     five NULLs.
     """
-    parsed = F.from_json(_wrapped(F.col(body)), _values_schema(T.DoubleType()), DECODE_OPTIONS)
+    parsed = F.from_json(wrapped(without_quoted_numbers(F.col(body), REQUIRED_KEYS)),
+                         _values_schema(T.DoubleType()), DECODE_OPTIONS)
     staged = responses.withColumn("_m", parsed)
-    ok = _one_object(F.col("_m"))
+    ok = object_ok(F.col("_m"), F.col(body))
     cols = [
         F.when(ok, F.col("_m")[0]["data"]["values"][path]).alias(name)
         for path, name in RESPONSE_PATHS
@@ -69,9 +62,9 @@ def with_missing(responses: DataFrame, body: str = "body") -> DataFrame:
     body is NULL, not one JSON object, or has no object at ``data.values``,
     all five keys are missing.
     """
-    parsed = F.from_json(_wrapped(F.col(body)), _values_schema(None), DECODE_OPTIONS)
+    parsed = F.from_json(wrapped(F.col(body)), _values_schema(None), DECODE_OPTIONS)
     staged = responses.withColumn("_v", parsed)
-    keys = F.when(_one_object(F.col("_v")), F.map_keys(F.col("_v")[0]["data"]["values"]))
+    keys = F.when(object_ok(F.col("_v"), F.col(body)), F.map_keys(F.col("_v")[0]["data"]["values"]))
     present = F.coalesce(keys, F.array().cast("array<string>"))
     required = F.array(*[F.lit(k) for k in REQUIRED_KEYS])
     missing = F.filter(required, lambda k: ~F.array_contains(present, k))
@@ -92,11 +85,10 @@ def collect_observations(responses: DataFrame, locations: DataFrame) -> DataFram
     Responses whose request term is not registered are left out, as are
     invalid ones. The city name comes from the registry, never the body.
     """
-    polls = distinct_responses(responses.select("response_id", "location", "received_at", "body"))
-    valid = with_missing(polls).where("valid").drop("missing", "valid")
-    labelled = label_by_term(valid, locations).where(F.col("location_id").isNotNull())
-    measured = with_measurements(labelled)
-    return measured.select(
+    polls = responses.select("response_id", "location", "received_at", "body")
+    valid = with_measurements(with_missing(polls).where("valid")).drop("missing", "valid", "body")
+    labelled = label_by_term(distinct_responses(valid), locations).where(F.col("location_id").isNotNull())
+    return labelled.select(
         "response_id",
         "location_id",
         "CityName",

@@ -120,9 +120,13 @@ def city_coverage_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def daily_temperature_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's ten warmest places by mean temperature, dense-ranked."""
+    """Each day's ten warmest places by mean temperature, dense-ranked.
+
+    Equal means can differ in the last digits, which depend on the order of
+    the readings, so ranks compare nine decimals.
+    """
     daily = daily_summary(city_readings(spark, data_dir)).where(F.col("temp_avg").isNotNull())
-    rank = F.dense_rank().over(Window.partitionBy("day").orderBy(F.col("temp_avg").desc()))
+    rank = F.dense_rank().over(Window.partitionBy("day").orderBy(F.round("temp_avg", 9).desc()))
     return (
         daily.select("day", "location_id", "temp_avg", rank.cast("int").alias("rank"))
         .where(F.col("rank") <= 10)

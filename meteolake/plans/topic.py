@@ -7,7 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meteolake.config import scratch_path
-from meteolake.functions.decode import DECODE_OPTIONS, is_blank, message_text, strict_json_text, with_decoded
+from meteolake.functions.decode import (
+    DECODE_OPTIONS,
+    END_FIELD,
+    is_blank,
+    message_text,
+    object_ok,
+    strict_json_text,
+    with_decoded,
+    wrapped,
+)
 from meteolake.operators.joins import write_table
 from meteolake.plans.common import job, usable
 from meteolake.schema import FIELDS
@@ -177,17 +186,14 @@ def time_format_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many records wrote the observation time in each form."""
     records = tables.messages(spark, data_dir, "value")
     text = message_text("value")
-    wrapped = F.concat(F.lit("["), F.col("_text"), F.lit("]"))
-    as_text = T.ArrayType(T.StructType([T.StructField("CreationTime", T.StringType())]))
-    as_long = T.ArrayType(T.StructType([T.StructField("CreationTime", T.LongType())]))
+    as_text, as_long = (T.ArrayType(T.StructType([T.StructField("CreationTime", kind), END_FIELD]))
+                        for kind in (T.StringType(), T.LongType()))
     staged = records.select(text.alias("_text")).select(
         "_text",
-        F.from_json(wrapped, as_text, DECODE_OPTIONS).alias("_s"),
-        F.from_json(wrapped, as_long, DECODE_OPTIONS).alias("_l"),
-    )
-    is_object = F.coalesce(
-        (F.size("_s") == 1) & F.col("_s")[0].isNotNull() & F.col("_text").rlike(r"^\s*\{"), F.lit(False)
+        F.from_json(wrapped(F.col("_text")), as_text, DECODE_OPTIONS).alias("_s"),
+        F.from_json(wrapped(F.col("_text")), as_long, DECODE_OPTIONS).alias("_l"),
     )
+    is_object = object_ok(F.col("_s"), F.col("_text"))
     raw = F.col("_s")[0]["CreationTime"]
     form = (
         F.when(~is_object, "no_object")

@@ -62,17 +62,22 @@ def _poller(fetch: Fetch):
     return run
 
 
+#: Room for places in a poll id; minutes take the bits above.
+PLACES = 1 << 37
+
+
 def poll_places(places: DataFrame, fetch: Fetch, tick: dt.datetime, partitions: int | None = None) -> DataFrame:
     """One poll of every place in ``places`` (location_id, location) for poll tick ``tick``.
 
     ``response_id`` combines the tick minute and the place, so a tick lands
-    each place once.
+    each place once. The lower 37 bits hold the place; a larger id is an error.
     """
     n = partitions or places.sparkSession.sparkContext.defaultParallelism
     landed = places.repartition(n).mapInPandas(_poller(fetch), LANDED)
     minute = int(tick.replace(tzinfo=dt.timezone.utc).timestamp() // 60)
     return landed.select(
-        (F.lit(minute).cast("long") * F.lit(10_000_000) + F.col("location_id")).alias("response_id"),
+        F.when(F.col("location_id").between(0, PLACES - 1), F.lit(minute * PLACES) + F.col("location_id"))
+        .otherwise(F.raise_error(F.lit("location_id is out of range")).cast("long")).alias("response_id"),
         "location", "requested_at", "received_at", "status", "body",
     )
 

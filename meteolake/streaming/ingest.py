@@ -53,7 +53,7 @@ def start_ingest(spark: SparkSession, transport: Transport, history: str, checkp
 
     The history sink appends headerless text with minute times to the
     ``history`` folder; its checkpoint lives in ``checkpoint/history``. The
-    console sink prints each micro-batch and keeps ``checkpoint/console``.
+    console sink prints the first rows of each micro-batch and keeps ``checkpoint/console``.
     """
     history_ckpt = os.path.join(checkpoint, "history")
     guard_output(spark, history, history_ckpt)
@@ -69,10 +69,10 @@ def start_ingest(spark: SparkSession, transport: Transport, history: str, checkp
         .start()
     ]
     if console:
+        # Spark's own console sink fetches whole micro-batches before it prints the first rows.
         queries.append(
-            observations.writeStream.format("console")
-            .option("numRows", console_rows)
-            .option("truncate", "false")
+            observations.writeStream
+            .foreachBatch(lambda batch, _: batch.limit(console_rows).show(console_rows, truncate=False))
             .option("checkpointLocation", os.path.join(checkpoint, "console"))
             .outputMode("append")
             .trigger(**trigger)

@@ -34,9 +34,17 @@ def _complete(spark: SparkSession, root: str) -> list[tuple[int, str]]:
 
 
 def newest_snapshot(spark: SparkSession, root: str, before: int | None = None) -> str | None:
-    """Path of the newest complete snapshot (with a batch id below ``before``)."""
-    done = [(b, p) for b, p in _complete(spark, root) if before is None or b < before]
-    return done[-1][1] if done else None
+    """Path of the newest complete snapshot (with a batch id below ``before``).
+
+    Folders are tried from the newest on, so old snapshots cost nothing.
+    """
+    names = sorted((n for n in fs.child_dirs(spark, root) if n.startswith(PREFIX)), reverse=True)
+    for name in names:
+        if before is not None and int(name[len(PREFIX):].split("-")[0]) >= before:
+            continue
+        if fs.exists(spark, os.path.join(root, name, "_SUCCESS")):
+            return os.path.join(root, name)
+    return None
 
 
 def write_snapshot(df: DataFrame, root: str, batch_id: int) -> str:

@@ -8,6 +8,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from meteolake.functions.decode import strict_json_text
 from meteolake.operators.observations import decode_messages, history_from_records
 from meteolake.plans.topic import classify, with_missing_fields
 from meteolake.schema import FIELDS, MESSAGE_RECORD
@@ -43,7 +44,8 @@ def test_good_message(spark):
     "value",
     # Made-up malformed messages for the test.
     ["junk", '{"CityName": "A", "Temperature": 1.5', "{} x", '{"a":1}{"b":2}', '{"a":1},{"b":2}',
-     "[1]", '[{"CityName": "A"}]', "null", "", None, "  "],
+     "[1]", '[{"CityName": "A"}]', "null", "", None, "  ", '{"CityName": "A"}] x', '{"CityName": "A"},{"x": 1}] x',
+     "{'CityName': 'A'}"],
 )
 def test_not_one_object_gives_seven_nulls(spark, value):
     row = decode_one(spark, value)
@@ -133,3 +135,15 @@ def test_city_of_unicode_spaces_counts_as_missing(spark):
     decoded = decode_messages(records(spark, ['{"CityName": "\\u00a0\\u2003"}', '{"CityName": "a\\u00a0"}']))
     rows = with_missing_fields(decoded).orderBy("offset").collect()
     assert rows[0]["missing"][0] == "CityName" and rows[1]["missing"][0] != "CityName"
+
+
+def test_quoted_words_are_no_numbers_and_number_text_is_kept(spark):
+    row = decode_one(spark, '{"CityName": 1.50, "Temperature": "NaN", "Humidity" : "-Infinity", "WindSpeed": NaN}')
+    assert row["CityName"] == "1.50"
+    assert row["Temperature"] is None and row["Humidity"] is None and math.isnan(row["WindSpeed"])
+
+
+def test_keys_are_listed_whatever_the_spacing_before_nan(spark):
+    text = '{"Temperature":' + " " * 50 + "NaN}"
+    keys = spark.createDataFrame([(text,)], "t string").select(F.json_object_keys(strict_json_text(F.col("t"))))
+    assert keys.first()[0] == ["Temperature"]

@@ -118,3 +118,12 @@ def test_non_finite_measures_are_bare_tokens(spark):
     obj = json.loads(text)
     assert obj["CityName"] == "NaN" and obj["WindDirection"] is None
     assert math.isnan(obj["Temperature"]) and obj["Humidity"] == float("inf") and obj["RainIntensity"] == float("-inf")
+
+
+def test_bodies_with_trailing_text_or_quoted_words(spark):
+    # Made-up bodies: one closes the parser's wrapper early, one quotes a non-number.
+    good = '{"data": {"values": {"temperature": %s, "humidity": 1, "windSpeed": 1, "windDirection": 1, "rainIntensity": 0}}}'
+    rows = polls(spark, [good % "2.5" + "] x", good % '"NaN"'])
+    assert [r.valid for r in resp.with_missing(rows).orderBy("response_id").collect()] == [False, True]
+    assert [(r.Temperature, r.Humidity) for r in resp.with_measurements(rows).orderBy("response_id").collect()] == [
+        (None, None), (None, 1.0)]
