@@ -20,6 +20,18 @@ def write_table(df: DataFrame, name: str = "stage") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def write_checked(checked: DataFrame, name: str) -> DataFrame:
+    """Write checked rows to a folder of valid rows and one of rejects, and read both back.
+
+    ``checked`` has ``valid`` and ``missing``. Under a new folder, ``valid=true``
+    is the output that later steps read; ``valid=false`` holds the rejects
+    with what each lacks.
+    """
+    path = scratch_path(checked.sparkSession, name)
+    checked.write.mode("errorifexists").partitionBy("valid").parquet(path)
+    return checked.sparkSession.read.schema(checked.schema).parquet(path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a multi-pass job's input once; see ``write_table``."""
     return write_table(df)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from meteolake.functions.names import term_key
 from meteolake.operators import registry, responses as resp
+from meteolake.operators.joins import write_checked
 from meteolake.plans.common import decoded_topic, job
 from meteolake.schema import RESPONSE_PATHS
 from meteolake.sources import tables
@@ -31,17 +32,19 @@ def label_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def extract_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nested readings of each distinct response as named DOUBLE columns."""
-    polls = resp.distinct_responses(tables.responses(spark, data_dir, "response_id", "location", "body"))
-    return resp.with_measurements(polls).select(
-        "response_id", "location", *[name for _, name in RESPONSE_PATHS]
-    )
+    measured = resp.with_measurements(tables.responses(spark, data_dir, "response_id", "location", "body"))
+    return resp.distinct_responses(measured.select("response_id", "location", *[name for _, name in RESPONSE_PATHS]))
 
 
 @job
 def validate_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each distinct response carries all five readings, and which are missing."""
-    polls = resp.distinct_responses(tables.responses(spark, data_dir, "response_id", "body"))
-    return resp.with_missing(polls).select("response_id", "valid", "missing")
+    """Whether each distinct response carries all five readings, and which are missing.
+
+    Valid responses go on with their readings, rejects with what they lack, to an output each.
+    """
+    landed = tables.responses(spark, data_dir, "response_id", "location", "received_at", "body")
+    checked = resp.distinct_responses(resp.with_measurements(resp.with_missing(landed)).drop("body"))
+    return write_checked(checked, "responses").select("response_id", "valid", "missing")
 
 
 @job
@@ -56,10 +59,8 @@ def collect_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def response_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily count of answers per HTTP status, with how many were usable."""
-    polls = resp.distinct_responses(
-        tables.responses(spark, data_dir, "response_id", "requested_at", "status", "body")
-    )
-    checked = resp.with_missing(polls)
+    landed = tables.responses(spark, data_dir, "response_id", "requested_at", "status", "body")
+    checked = resp.distinct_responses(resp.with_missing(landed).drop("body", "missing"))
     return (
         checked.groupBy(F.to_date("requested_at").alias("day"), "status")
         .agg(F.count(F.lit(1)).alias("responses"), F.count_if("valid").alias("valid"))

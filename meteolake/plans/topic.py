@@ -17,7 +17,7 @@ from meteolake.functions.decode import (
     with_decoded,
     wrapped,
 )
-from meteolake.operators.joins import write_table
+from meteolake.operators.joins import write_checked, write_table
 from meteolake.plans.common import job, usable
 from meteolake.schema import FIELDS
 from meteolake.sources import tables
@@ -137,10 +137,14 @@ def with_missing_fields(decoded: DataFrame) -> DataFrame:
 
 @job
 def validate_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether every decoded record has all seven fields, naming the missing ones."""
+    """Whether every decoded record has all seven fields, naming the missing ones.
+
+    Valid observations and rejects are written to an output each.
+    """
     records = tables.messages(spark, data_dir, "partition", "offset", "value")
     decoded = with_decoded(records, "value", ["partition", "offset"])
-    return with_missing_fields(decoded).select("partition", "offset", "valid", "missing")
+    checked = write_checked(with_missing_fields(decoded), "observations")
+    return checked.select("partition", "offset", "valid", "missing")
 
 
 def split_observations(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
