@@ -15,6 +15,7 @@ positions start again from zero.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -28,11 +29,10 @@ from meteolake.llm.tokens import coder, tokenizer_file
 WIDTH = 2048
 #: Sequences in a matrix, and tokens that a task packs at a time.
 ROWS = 64
-HELD = 6_000_000
-MATRIX = ("matrix_id long, n_rows int, width int, ids binary, cumulative array<array<int>>, resets array<array<int>>, "
+HELD = 3_000_000
+MATRIX = ("matrix_id long, n_rows int, width int, id_bytes int, ids binary, cumulative array<array<int>>, resets array<array<int>>, "
           "segments array<struct<row: int, offset: int, length: int, doc_id: long, start: long>>")
-SEGMENT = pa.struct([("row", pa.int32()), ("offset", pa.int32()), ("length", pa.int32()), ("doc_id", pa.int64()),
-                     ("start", pa.int64())])
+SEGMENT = {"row": pa.int32(), "offset": pa.int32(), "length": pa.int32(), "doc_id": pa.int64(), "start": pa.int64()}
 
 
 class Capacities:
@@ -87,27 +87,33 @@ def best_fit(lengths: list[int], width: int) -> list[list[int]]:
     return sequences
 
 
-def matrices(held: list[tuple[int | None, int, bytes]], width: int, rows: int, first: int) -> pa.RecordBatch:
+def matrices(held: list[tuple[int | None, int, bytes]], width: int, rows: int, first: int, id_bytes: int) -> pa.RecordBatch:
     """Pack pieces (doc_id, start, ids) into matrices numbered from ``first``; free places hold id 0."""
     packed = best_fit([len(ids) // 4 for _, _, ids in held], width)
     out: list[tuple] = []
+    parts: list[list] = [[] for _ in SEGMENT]
+    bounds = [0]
     for at in range(0, len(packed), rows):
-        ids, cumulative, resets, segments = [], [], [], []
+        ids, cumulative = [], []
         for row, pieces in enumerate(packed[at:at + rows]):
-            ends = [0]
-            for piece in pieces:
-                doc_id, start, own = held[piece]
-                segments.append({"row": row, "offset": ends[-1], "length": len(own) // 4, "doc_id": doc_id, "start": start})
-                ends.append(ends[-1] + len(own) // 4)
-                ids.append(own)
+            docs, starts, own = zip(*(held[piece] for piece in pieces), strict=True)
+            lengths = [len(x) // 4 for x in own]
+            ends = list(accumulate(lengths, initial=0))
+            for part, values in zip(parts, ([row] * len(own), ends[:-1], lengths, docs, starts), strict=True):
+                part += values
+            ids += own
             ids.append(bytes(4 * (width - ends[-1])))
             cumulative.append(ends)
-            resets.append([end for end in ends if end < width])
-        out.append((first + len(out), len(cumulative), width, b"".join(ids), cumulative, resets, segments))
-    kinds = (pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.list_(pa.list_(pa.int32())),
-             pa.list_(pa.list_(pa.int32())), pa.list_(SEGMENT))
-    names = ["matrix_id", "n_rows", "width", "ids", "cumulative", "resets", "segments"]
-    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out, strict=True), kinds, strict=True)], names)
+        bounds.append(len(parts[0]))
+        data = np.frombuffer(b"".join(ids), "<u4").astype(f"<u{id_bytes}").tobytes()
+        out.append((first + len(out), len(cumulative), width, id_bytes, data, cumulative,
+                    [[end for end in ends if end < width] for ends in cumulative]))
+    segments = pa.StructArray.from_arrays([pa.array(p, k) for p, k in zip(parts, SEGMENT.values(), strict=True)], list(SEGMENT))
+    kinds = (pa.int64(), *[pa.int32()] * 3, pa.binary(), *[pa.list_(pa.list_(pa.int32()))] * 2)
+    return pa.RecordBatch.from_arrays(
+        [*(pa.array(c, k) for c, k in zip(zip(*out, strict=True), kinds, strict=True)),
+         pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), segments)],
+        ["matrix_id", "n_rows", "width", "id_bytes", "ids", "cumulative", "resets", "segments"])
 
 
 def token_matrices(docs: DataFrame, tokenizer: str | None = None, width: int = WIDTH, rows: int = ROWS,
@@ -115,7 +121,7 @@ def token_matrices(docs: DataFrame, tokenizer: str | None = None, width: int = W
     """Tokenize and pack every row of ``docs`` (doc_id, text).
 
     Returns a row per matrix: matrix_id, n_rows, width, ids (row by row,
-    little-endian unsigned 32-bit), and for each sequence its cumulative
+    little-endian unsigned, id_bytes each: two if the vocabulary allows), and for each sequence its cumulative
     segment lengths from 0, the places where positions reset (the free rest
     included), and its segments with the place in their document. A document
     is its ids and ``end_id``, so a NULL or empty text is one id. Repeated
@@ -125,6 +131,7 @@ def token_matrices(docs: DataFrame, tokenizer: str | None = None, width: int = W
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end, held, tokens = coder(path), np.array([end_id], "<u4").tobytes(), [], 0
+        id_bytes = 2 if len(encoder.ends) <= 1 << 16 and end_id < 1 << 16 else 4
         number = TaskContext.get().partitionId() << 32
         for batch in slices(batches, "text", 4 << 20):
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(),
@@ -133,11 +140,11 @@ def token_matrices(docs: DataFrame, tokenizer: str | None = None, width: int = W
                 held += [(doc_id, at // 4, ids[at:at + 4 * width]) for at in range(0, len(ids), 4 * width)]
                 tokens += len(ids) // 4
             if tokens >= HELD:
-                done = matrices(held, width, rows, number)
+                done = matrices(held, width, rows, number, id_bytes)
                 yield done
                 number, held, tokens = number + len(done), [], 0
         if held:
-            yield matrices(held, width, rows, number)
+            yield matrices(held, width, rows, number, id_bytes)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, MATRIX)
 

@@ -162,7 +162,7 @@ def test_packed_pieces_and_matrices_hold_all_ids(docs, odd):
     ids = [np.frombuffer(i, "<u4").tolist() + [0] for i in tokens.coder(tokens.tokenizer_file()).encode(TEXTS)]
     found = {}
     for m in matrices.token_matrices(docs, rows=4).collect():
-        matrix = np.frombuffer(m.ids, "<u4").reshape(m.n_rows, m.width)
+        matrix = np.frombuffer(m.ids, f"<u{m.id_bytes}").reshape(m.n_rows, m.width)
         for s in m.segments:
             found.setdefault(s.doc_id, []).append((s.start, matrix[s.row, s.offset:s.offset + s.length].tolist()))
             assert s.offset in m.cumulative[s.row] and s.offset in m.resets[s.row]
