@@ -2,8 +2,8 @@
 
 A plain ``Window.partitionBy(key)`` puts every row of a key in one task.
 Here each key's rows are first cut into time chunks sized so that a chunk
-holds about ``target`` rows (the per-key count is pre-aggregated and joined
-back as a small lookup). Windows then run per (key, chunk), and what a chunk
+holds about ``target`` rows (counts per key and day are pre-aggregated and
+joined back as a lookup). Windows then run per (key, chunk), and what a chunk
 needs from earlier rows of its key (the last few rows, the last marker) is
 carried in from a per-chunk summary table that has one short row per chunk.
 
@@ -20,6 +20,8 @@ from meteolake.operators.joins import lookup_join
 
 # Rows per chunk a single task handles comfortably in a window.
 DEFAULT_TARGET = 1_000_000
+# Microseconds of a day.
+DAY = 86_400_000_000
 
 
 def with_chunks(df: DataFrame, key: str, time_col: str, target: int = DEFAULT_TARGET) -> DataFrame:
@@ -28,23 +30,21 @@ def with_chunks(df: DataFrame, key: str, time_col: str, target: int = DEFAULT_TA
     The scans below reuse an existing ``_chunk`` column, so a job running
     several scans over one input chunks it once.
 
-    The bucket width of a key is its time span times ``target`` over its
-    row count, never below one microsecond, so a busy key gets narrow
-    buckets; only rows sharing one microsecond stay together.
+    Rows are counted per key and day. A row's place in its key is estimated
+    from the rows of earlier days and the share of its own day's span that has
+    passed, and every ``target`` places make a chunk. Stray times far from the others thus fall into
+    chunks of their own and leave the rest as they are.
     """
     micros = F.unix_micros(time_col)
-    stats = df.groupBy(key).agg(
-        F.count(F.lit(1)).alias("_n"), F.min(micros).alias("_t0"), F.max(micros).alias("_t1")
-    )
-    stats = stats.select(
-        key, "_t0",
-        F.greatest(
-            F.lit(1.0), (F.col("_t1") - F.col("_t0") + 1).cast("double") * F.lit(float(target)) / F.col("_n")
-        ).alias("_width"),
-    )
-    joined = lookup_join(df, stats, key, "inner", derived=True)
-    chunk = F.floor((micros - F.col("_t0")).cast("double") / F.col("_width")).cast("long")
-    return joined.withColumn("_chunk", chunk).drop("_t0", "_width")
+    day = F.floor(micros / F.lit(DAY)).cast("long")
+    earlier = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = df.groupBy(key, day.alias("_day")).agg(
+        F.count(F.lit(1)).alias("_n"), F.min(micros).alias("_t0"), F.max(micros).alias("_t1")).withColumn(
+        "_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    joined = lookup_join(df.withColumn("_day", day), days, [key, "_day"], "inner", derived=True)
+    passed = (micros - F.col("_t0")) / (F.col("_t1") - F.col("_t0") + 1)
+    chunk = F.floor((F.col("_before") + F.col("_n") * passed) / F.lit(target)).cast("long")
+    return joined.withColumn("_chunk", chunk).drop("_day", "_n", "_t0", "_t1", "_before")
 
 
 def previous_rows(df: DataFrame, key: str, order: list[str], values: list[str], n: int = 1,

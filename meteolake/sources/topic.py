@@ -26,6 +26,9 @@ class Transport:
     path: folder of record files (``files``).
     glob: optional file-name filter inside ``path`` (``files``).
     servers, topic: broker list and topic name (``kafka``).
+    partitions: how many partitions the topic has (``kafka``). Kafka takes
+        starting offsets for all partitions or none; without the number, a replay
+        reads from the earliest record and drops what lies before its start.
     max_per_trigger: records (kafka) or files (files) per micro-batch.
     spread: split each micro-batch over all cores. Kafka does it by splitting
         offset ranges (no shuffle); a folder of few large files needs a
@@ -37,6 +40,7 @@ class Transport:
     glob: str | None = None
     servers: str | None = None
     topic: str = "obs-feed"
+    partitions: int | None = None
     max_per_trigger: int | None = None
     spread: bool = False
     options: dict = field(default_factory=dict)
@@ -47,15 +51,25 @@ def files(path: str, glob: str | None = None, max_files: int | None = None, spre
     return Transport(kind="files", path=path, glob=glob, max_per_trigger=max_files, spread=spread)
 
 
-def kafka(servers: str, topic: str, max_offsets: int | None = None) -> Transport:
+def kafka(servers: str, topic: str, max_offsets: int | None = None, partitions: int | None = None) -> Transport:
     """A Kafka topic."""
-    return Transport(kind="kafka", servers=servers, topic=topic, max_per_trigger=max_offsets)
+    return Transport(kind="kafka", servers=servers, topic=topic, max_per_trigger=max_offsets, partitions=partitions)
 
 
-def starting_offsets_json(topic: str, starts: dict[int, int], partitions: list[int] | None = None) -> str:
-    """Kafka ``startingOffsets`` JSON: given offsets, earliest (-2) elsewhere."""
-    parts = sorted(set(partitions or []) | set(starts))
-    return json.dumps({topic: {str(p): int(starts.get(p, -2)) for p in parts}})
+def starting_offsets(transport: Transport, starts: dict[int, int] | None) -> str:
+    """Kafka's ``startingOffsets``: the given offsets and earliest (-2) for the other partitions."""
+    if not starts or not transport.partitions:
+        return "earliest"
+    parts = sorted({*range(transport.partitions), *starts})
+    return json.dumps({transport.topic: {str(p): int(starts.get(p, -2)) for p in parts}})
+
+
+def from_starts(records: DataFrame, starts: dict[int, int] | None) -> DataFrame:
+    """Records at or above the start of their partition; partitions not named keep all."""
+    if not starts:
+        return records
+    first = F.create_map(*[x for p, o in starts.items() for x in (F.lit(p), F.lit(o))])
+    return records.where(F.col("offset") >= F.coalesce(first[F.col("partition")], F.lit(-1)))
 
 
 def read_stream(spark: SparkSession, transport: Transport, starts: dict[int, int] | None = None) -> DataFrame:
@@ -69,7 +83,7 @@ def read_stream(spark: SparkSession, transport: Transport, starts: dict[int, int
             spark.readStream.format("kafka")
             .option("kafka.bootstrap.servers", transport.servers)
             .option("subscribe", transport.topic)
-            .option("startingOffsets", starting_offsets_json(transport.topic, starts) if starts else "earliest")
+            .option("startingOffsets", starting_offsets(transport, starts))
             .option("failOnDataLoss", "true")
         )
         if transport.max_per_trigger:
@@ -78,7 +92,7 @@ def read_stream(spark: SparkSession, transport: Transport, starts: dict[int, int
             reader = reader.option("minPartitions", spark.sparkContext.defaultParallelism)
         for k, v in transport.options.items():
             reader = reader.option(k, v)
-        return reader.load()
+        return from_starts(reader.load(), starts)
     reader = spark.readStream.schema(MESSAGE_RECORD)
     if transport.glob:
         reader = reader.option("pathGlobFilter", transport.glob)
@@ -87,10 +101,7 @@ def read_stream(spark: SparkSession, transport: Transport, starts: dict[int, int
     records = reader.parquet(transport.path)
     if transport.spread:
         records = records.repartition(spark.sparkContext.defaultParallelism)
-    if starts:
-        first = F.create_map(*[x for p, o in starts.items() for x in (F.lit(p), F.lit(o))])
-        records = records.where(F.col("offset") >= F.coalesce(first[F.col("partition")], F.lit(-1)))
-    return records
+    return from_starts(records, starts)
 
 
 def read_batch(spark: SparkSession, transport: Transport) -> DataFrame:

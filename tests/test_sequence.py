@@ -8,6 +8,7 @@ import random
 import pandas as pd
 import pytest
 
+from meteolake.operators.sequence import with_chunks
 from meteolake.plans import sequences
 
 T0 = dt.datetime(2026, 3, 1)
@@ -112,3 +113,9 @@ def test_sessions(spark, target):
         want.append((loc, start, times[-1], count))
     have = sorted((r.location_id, r.session_start, r.session_end, r.readings) for r in got.itertuples())
     assert have == sorted(want)
+
+
+def test_a_stray_time_leaves_the_chunks_small(spark):
+    rows = [(1, T0 + dt.timedelta(minutes=i)) for i in range(2000)] + [(1, dt.datetime(1970, 1, 1))]
+    chunks = with_chunks(spark.createDataFrame(rows, "place INT, at TIMESTAMP"), "place", "at", 100)
+    assert chunks.groupBy("_chunk").count().agg({"count": "max"}).first()[0] <= 200
