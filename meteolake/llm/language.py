@@ -4,18 +4,20 @@ A word known from labelled texts counts by its log frequency in each
 language. An unseen word is scored by its longest character n-grams that
 are known: first those of four characters, else of three, two, one.
 Frequencies are counted by Spark; the tables, whose sizes are parameters,
-go to every worker, which remembers the scores of the words it has met.
+go to every worker, which remembers the scores of the tokens it has met.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from itertools import count
 from typing import Any
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +32,7 @@ MAX_GRAMS = 40_000
 LONGEST = 4
 UNKNOWN = "und"
 LETTERS = re.compile(r"[^\W\d_]+")
-CACHED_WORDS = 500_000
+CACHED_TOKENS = 500_000
 #: Least mean certainty of a document that the filter keeps.
 LEAST_SCORE = 0.35
 
@@ -77,55 +79,80 @@ _readers: dict[str, Reader] = {}
 
 
 class Reader:
-    """Scores words with a model and remembers them."""
+    """Scores texts with a model and remembers the tokens it has met.
+
+    A token is what stands between white space; its words are its runs of letters.
+    """
 
     def __init__(self, model: dict[str, Any]) -> None:
-        self.model = model
+        self.languages = model["languages"]
+        # Log frequencies of all known terms; the first row stands for a word of which nothing is known.
+        self.logs = np.array([np.zeros(len(self.languages)), *(
+            logs for terms in (model["words"], *model["grams"]) for logs in terms.values())])
+        numbers = count(1)
+        self.words, *self.grams = (dict(zip(terms, numbers)) for terms in (model["words"], *model["grams"]))
         self.places: dict[str, int] = {}
-        self.rows = np.zeros((1 << 12, 2 * len(model["languages"])), np.float32)
+        # Per token: log frequencies and certainties per language, summed over its words, and their number.
+        self.rows = np.zeros((0, 2 * len(self.languages) + 1))
 
-    def word(self, word: str) -> np.ndarray:
-        """Log frequency of a word in each language, from n-grams if it is unseen."""
-        known = self.model["words"].get(word)
+    def terms(self, word: str) -> list[int]:
+        """The known terms that speak for a word: itself, or else its longest known n-grams."""
+        known = self.words.get(word)
         if known is not None:
-            return known
+            return [known]
         marked = f" {word} "
         for size in range(LONGEST, 0, -1):
-            grams = self.model["grams"][size - 1]
+            grams = self.grams[size - 1]
             found = [grams[g] for i in range(len(marked) - size + 1) if (g := marked[i:i + size]) in grams]
             if found:
-                return np.mean(found, axis=0)
-        return np.zeros(len(self.model["languages"]))
-
-    def add(self, word: str) -> None:
-        """Remember a word's log frequencies and its share of certainty per language."""
-        at = len(self.places)
-        if at == len(self.rows):
-            self.rows = np.concatenate([self.rows, np.zeros_like(self.rows)])
-        logs = self.word(word)
-        odds = np.exp(logs - logs.max())
-        self.rows[at] = np.concatenate([logs, odds / odds.sum()])
-        self.places[word] = at
-
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The likeliest language, and the mean certainty of the words for it."""
-        words = LETTERS.findall((text or "").lower())
-        n = len(self.model["languages"])
-        if not words or not n:
-            return UNKNOWN, 0.0
-        if len(self.places) > CACHED_WORDS:
+                return found
+        return [0]
+
+    def add(self, tokens: list[str]) -> None:
+        """Remember what the words of new tokens say."""
+        words = [LETTERS.findall(token.lower()) for token in tokens]
+        terms = [self.terms(word) for own in words for word in own]
+        rows = np.zeros((len(tokens), self.rows.shape[1]))
+        if terms:
+            sizes = np.array([len(t) for t in terms])
+            logs = np.add.reduceat(self.logs[[t for own in terms for t in own]], np.cumsum(sizes) - sizes) / sizes[:, None]
+            odds = np.exp(logs - logs.max(axis=1, keepdims=True))
+            told = np.hstack([logs, odds / odds.sum(axis=1, keepdims=True), np.ones((len(terms), 1))])
+            sizes = np.array([len(own) for own in words])
+            rows[sizes > 0] = np.add.reduceat(told, (np.cumsum(sizes) - sizes)[sizes > 0])
+        self.places.update(zip(tokens, count(len(self.rows))))
+        self.rows = np.concatenate([self.rows, rows])
+
+    def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
+        """The likeliest language of each text, and the mean certainty of its words for it."""
+        languages, n = [UNKNOWN] * len(texts), len(self.languages)
+        scores = np.zeros(len(texts))
+        split = pc.ascii_split_whitespace(texts)
+        lengths = pc.fill_null(pc.list_value_length(split), 0).to_numpy(zero_copy_only=False)
+        filled = np.flatnonzero(lengths)
+        if not n or not len(filled):
+            return languages, scores
+        tokens = split.flatten().dictionary_encode()
+        if len(self.places) > CACHED_TOKENS:
             self.places.clear()
-        places = self.places
-        for word in set(words):
-            if word not in places:
-                self.add(word)
-        total = self.rows[[places[w] for w in words]].sum(axis=0, dtype=np.float64)
-        best = int(total[:n].argmax())
-        return self.model["languages"][best], min(1.0, float(total[n + best]) / len(words))
+            self.rows = self.rows[:0]
+        met = tokens.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self.add([token for token in met if token not in self.places])
+        rows = self.rows[[self.places[token] for token in met]].T.copy()
+        order = tokens.indices.to_numpy()
+        starts = (np.cumsum(lengths) - lengths)[filled]
+        # One column at a time, so that a very long text needs little memory.
+        sums = np.array([np.add.reduceat(column[order], starts) for column in rows])
+        best = sums[:n].argmax(axis=0)
+        sure = sums[n + best, np.arange(len(filled))]
+        for i, language, certainty, words in zip(filled.tolist(), best.tolist(), sure.tolist(), sums[-1].tolist(), strict=True):
+            if words:
+                languages[i], scores[i] = self.languages[language], min(1.0, certainty / words)
+        return languages, scores
 
 
 def reader(shared: Broadcast, name: str) -> Reader:
-    """The worker's reader of a named model, kept from task to task with the words it has met."""
+    """The worker's reader of a named model, kept from task to task with the tokens it has met."""
     if name not in _readers:
         _readers.clear()
         _readers[name] = Reader(shared.value)
@@ -144,10 +171,10 @@ def predicted(docs: DataFrame, model: dict[str, Any]) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = reader(shared, name)
         for batch in slices(batches, "text", 4 << 20):
-            found = [own.predict(text) for text in batch.column("text").to_pylist()]
+            languages, scores = own.predict(batch.column("text"))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([f[0] for f in found], pa.string()),
-                 pa.array([f[1] for f in found], pa.float64())], ["doc_id", "lang_pred", "score"])
+                [batch.column("doc_id"), pa.array(languages, pa.string()), pa.array(scores)],
+                ["doc_id", "lang_pred", "score"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         run, "doc_id long, lang_pred string, score double")
@@ -167,8 +194,8 @@ def in_known_language(docs: DataFrame) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = reader(shared, name)
         for batch in slices(batches, "text", 4 << 20):
-            found = [own.predict(text) for text in batch.column("text").to_pylist()]
-            yield batch.filter(pa.array([lang != UNKNOWN and score >= LEAST_SCORE for lang, score in found], pa.bool_()))
+            languages, scores = own.predict(batch.column("text"))
+            yield batch.filter(pa.array((np.array(languages) != UNKNOWN) & (scores >= LEAST_SCORE)))
 
     return docs.mapInArrow(run, docs.schema)
 
