@@ -2,7 +2,7 @@
 
 Every window of thirteen words picks a seed (the five-word group in it with
 the smallest hash), so documents that share a window share its seed. Seeds
-of all documents meet by hash, each with short hashes of the windows around
+of all documents meet by hash, each with the 64-bit hashes of the windows around
 it that picked it. A match is extended to both sides over all windows
 that agree, and the spans found at neighbouring seeds join to the maximal
 repeat of at least thirteen words.
@@ -28,7 +28,7 @@ WINDOW = 13
 SEED = 5
 PICKS = WINDOW - SEED + 1
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
-SEEDS = "part int, seeds binary, docs binary, starts binary, counts binary, windows binary"
+SEEDS = "part int, docs binary, starts binary, counts binary, windows binary"
 
 
 def rolled(hashes: np.ndarray, size: int) -> np.ndarray:
@@ -103,8 +103,8 @@ def seeds(parts: int):
             start, count = runs(owner[at[settled]], at[settled])
             if len(start):
                 first = at[settled][start]
-                rows.append(packed(int(windows[0] % np.uint64(parts)), (np.zeros(0), "<u8"), (ids[owner[first]], "<i8"),
-                                   (first - begin[owner[first]], "<i4"), (count, "<i4"), (np.zeros(0), "<u4")))
+                rows.append(packed(int(windows[0] % np.uint64(parts)), (ids[owner[first]], "<i8"),
+                                   (first - begin[owner[first]], "<i4"), (count, "<i4"), (np.zeros(0), "<u8")))
             at, pick, windows = at[~settled], pick[~settled], windows[~settled]
             start, count = runs(pick, at)
             seed = groups[pick[start]]
@@ -116,11 +116,11 @@ def seeds(parts: int):
                 if len(own):
                     n, first = count[own], at[start[own]]
                     inside = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(start[own], n)
-                    rows.append(packed(i, (seed[own], "<u8"), (ids[owner[first]], "<i8"),
-                                       (first - begin[owner[first]], "<i4"), (n, "<i4"), (windows[inside], "<u4")))
+                    rows.append(packed(i, (ids[owner[first]], "<i8"), (first - begin[owner[first]], "<i4"), (n, "<i4"),
+                                       (windows[inside], "<u8")))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), [pa.int32(), *[pa.binary()] * 5], strict=True)],
-                ["part", "seeds", "docs", "starts", "counts", "windows"])
+                [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), [pa.int32(), *[pa.binary()] * 4], strict=True)],
+                ["part", "docs", "starts", "counts", "windows"])
     return run
 
 
@@ -133,16 +133,14 @@ def spans(doc: np.ndarray, start: np.ndarray, count: np.ndarray) -> pa.RecordBat
 def extended(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Spans of windows around each seed that an earlier document has too; rows come sorted by part."""
     def settle(rows: list[tuple]) -> pa.RecordBatch:
-        seed, doc, start, count, window = (
-            np.concatenate([unpacked(row[i], kind) for row in rows]) for i, kind in enumerate(("<u8", "<i8", "<i4", "<i4", "<u4")))
-        each = np.repeat(np.arange(len(seed)), count)
+        doc, start, count, window = (
+            np.concatenate([unpacked(row[i], kind) for row in rows]) for i, kind in enumerate(("<i8", "<i4", "<i4", "<u8")))
+        each = np.repeat(np.arange(len(doc)), count)
         place = np.repeat(start, count) + np.arange(len(each)) - np.repeat(np.cumsum(count) - count, count)
-        # Equal seeds are numbered, so that a number and a short window hash make a key.
-        number = np.unique(seed, return_inverse=True)[1].astype(np.uint64)[each]
         doc = doc[each]
         order = np.argsort(doc, kind="stable")
         found = np.zeros(len(order), bool)
-        found[order] = repeated((number << np.uint64(32) | window)[order], doc[order])
+        found[order] = repeated(window[order], doc[order])
         doc, place = doc[found], place[found]
         order = np.lexsort((place, doc))
         doc, place = doc[order], place[order]
@@ -152,8 +150,8 @@ def extended(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     part, rows = None, []
     for batch in batches:
         for number, *row in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-            if not row[0]:  # settled before
-                yield spans(*(unpacked(row[i], kind) for i, kind in ((1, "<i8"), (2, "<i4"), (3, "<i4"))))
+            if not row[-1]:  # settled before
+                yield spans(*(unpacked(row[i], kind) for i, kind in enumerate(("<i8", "<i4", "<i4"))))
                 continue
             if rows and number != part:
                 yield settle(rows)

@@ -104,6 +104,22 @@ def test_repeats_are_removed(docs, odd):
     assert sum(r.n_removed for r in substrings.without_repeats(odd).collect()) == 0
 
 
+def test_different_passages_with_half_a_hash_in_common_stay(spark):
+    names = [f"w{i}" for i in range(600)]
+    hashes = np.array([xxhash.xxh64_intdigest(name) for name in names], np.uint64)
+    # All passages share eleven words and differ in the first and the last.
+    first, last = (x.ravel() for x in np.meshgrid(np.arange(600), np.arange(600)))
+    whole = substrings.rolled(np.array([hashes[first], *(np.full(len(first), h) for h in hashes[:11]), hashes[last]]), 13)[0]
+    half = whole.astype(np.uint32)
+    order = np.argsort(half)
+    at = np.flatnonzero(np.diff(half[order]) == 0)
+    pairs = [[" ".join([names[first[i]], *names[:11], names[last[i]]]) for i in (order[k], order[k + 1])] for k in at]
+    assert pairs
+    rows = [(i, text) for i, text in enumerate(text for pair in pairs for text in pair)]
+    left = substrings.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [r.doc_id for r in left if r.n_removed] == []
+
+
 def test_mixing_meets_targets(docs, odd):
     rows = mixing.mixed(docs, block=64).collect()
     assert sorted(r.doc_id for r in rows) == list(range(len(TEXTS)))
