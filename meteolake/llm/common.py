@@ -66,11 +66,11 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, most: int = 8 << 20)
             yield batch.slice(start)
 
 
-def keep_documents(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id was kept.
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` written with a number for each row (``_row``), which stays the same in every later pass."""
+    return written(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
 
-    ``decisions`` has doc_id and kept. Rows that share an id stand or fall
-    together, and rows without an id stay, as nothing can name them.
-    """
-    dropped = decisions.groupBy("doc_id").agg(F.max("kept").alias("kept")).where(~F.col("kept"))
-    return docs.join(dropped.select("doc_id").hint("shuffle_hash"), "doc_id", "left_anti").select(docs.columns)
+
+def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """The rows of ``numbered`` documents whose ``_row`` is in ``kept``, without that number."""
+    return docs.join(kept.select("_row").hint("shuffle_hash"), "_row", "left_semi").drop("_row")

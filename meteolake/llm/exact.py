@@ -21,13 +21,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteolake.llm.common import keep_documents, slices, table, written
+from meteolake.llm.common import keep_rows, numbered, slices, table, written
 
 CHUNK = 1 << 16
 BASE = 263
 PRIMES = (2_147_483_647, 2_147_483_629)
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 PROFILE = ("doc_id long, n_chars long, n_bytes long, fingerprint long, chunks array<binary>, text_sha256 string")
+SAME = ["n_bytes", "fingerprint", "chunks"]
 
 
 def powers(prime: int) -> np.ndarray:
@@ -63,7 +64,7 @@ def fingerprint(data: bytes) -> int:
 
 
 def profile(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Length, fingerprint and digests of each text; NULL counts as empty."""
+    """Length, fingerprint and digests of each text; NULL counts as empty. Columns after the text stay."""
     for batch in slices(batches, "text"):
         columns: list[list] = [[] for _ in range(5)]
         for text in batch.column("text").to_pylist():
@@ -77,8 +78,16 @@ def profile(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 column.append(value)
         kinds = (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.binary()), pa.string())
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id").cast(pa.int64()), *(pa.array(c, k) for c, k in zip(columns, kinds, strict=True))],
-            ["doc_id", "n_chars", "n_bytes", "fingerprint", "chunks", "text_sha256"])
+            [batch.column("doc_id").cast(pa.int64()), *(pa.array(c, k) for c, k in zip(columns, kinds, strict=True)),
+             *batch.columns[2:]],
+            ["doc_id", "n_chars", "n_bytes", "fingerprint", "chunks", "text_sha256", *batch.schema.names[2:]])
+
+
+def grouped(rows: DataFrame) -> DataFrame:
+    """Size and best row of each group of equal texts, from profiles with a ``row`` number."""
+    return rows.groupBy(*SAME).agg(
+        F.count("*").alias("group_size"),
+        F.min(F.struct(-F.col("n_chars"), F.col("doc_id").isNull(), "doc_id", "row")).alias("best"))
 
 
 def exact_duplicates(docs: DataFrame) -> DataFrame:
@@ -92,18 +101,16 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     """
     rows = written(docs.select("doc_id", "text").mapInArrow(profile, PROFILE)
                    .withColumn("row", F.monotonically_increasing_id()), "fingerprints")
-    same = ["n_bytes", "fingerprint", "chunks"]
-    groups = rows.groupBy(*same).agg(
-        F.count("*").alias("group_size"),
-        F.min(F.struct(-F.col("n_chars"), F.col("doc_id").isNull(), "doc_id", "row")).alias("best"))
-    groups = groups.select(*same, "group_size", F.col("best.doc_id").alias("keep_id"), F.col("best.row").alias("best"))
-    return rows.join(groups, same).select(
+    groups = grouped(rows).select(*SAME, "group_size", F.col("best.doc_id").alias("keep_id"), F.col("best.row").alias("best"))
+    return rows.join(groups, SAME).select(
         "doc_id", "keep_id", "group_size", (F.col("row") == F.col("best")).alias("kept"), "text_sha256")
 
 
 def without_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of equal texts, all columns kept."""
-    return keep_documents(docs, exact_duplicates(docs))
+    """``docs`` with exactly one row of each group of equal texts, all columns kept; ids may repeat or be missing."""
+    docs = numbered(docs)
+    rows = docs.select("doc_id", "text", F.col("_row").alias("row")).mapInArrow(profile, f"{PROFILE}, row long")
+    return keep_rows(docs, grouped(rows).select(F.col("best.row").alias("_row")))
 
 
 def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteolake.llm.common import keep_documents, slices, table, written
+from meteolake.llm.common import keep_rows, numbered, slices, table, written
 from meteolake.llm.components import components
 
 SHINGLE = 4
@@ -52,11 +52,11 @@ def fingerprint(text: str | None, shingle: int = SHINGLE) -> int:
 
 
 def fingerprints(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """doc_id and fingerprint of each text."""
+    """doc_id and fingerprint of each text, and the columns after it."""
     for batch in slices(batches, "text"):
         found = [fingerprint(text) for text in batch.column("text").to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.int64())],
-                                         ["doc_id", "fingerprint"])
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.int64()), *batch.columns[2:]],
+                                         ["doc_id", "fingerprint", *batch.schema.names[2:]])
 
 
 def linked(values: np.ndarray, most: int) -> list[tuple[int, int]]:
@@ -121,6 +121,16 @@ def block_keys(value: Column) -> Column:
                      for i, (one, two) in enumerate(combinations(BLOCKS, 2))))
 
 
+def grouped(rows: DataFrame, most: int) -> DataFrame:
+    """fingerprint, root (one fingerprint of its group) and component_id for the fingerprints of ``rows``."""
+    nodes = written(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("least")), "nodes")
+    keyed = nodes.select(F.explode(block_keys(F.col("fingerprint"))).alias("key"), "fingerprint")
+    found = components(keyed.repartition("key").sortWithinPartitions("key").mapInArrow(links(most), "a long, b long"))
+    rooted = (nodes.join(found.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+              .withColumn("root", F.coalesce("root", "fingerprint")))
+    return rooted.join(rooted.groupBy("root").agg(F.min("least").alias("component_id")), "root")
+
+
 def near_duplicates(docs: DataFrame, most: int = MOST_BITS) -> DataFrame:
     """Group the rows of ``docs`` (doc_id, text) by fingerprints ``most`` (up to 4) bits apart, chains included.
 
@@ -134,20 +144,24 @@ def near_duplicates(docs: DataFrame, most: int = MOST_BITS) -> DataFrame:
         raise ValueError(f"the keys find fingerprints up to {MOST_BITS} bits apart, not {most}")
     rows = written(docs.select(F.col("doc_id").cast("long"), "text")
                    .mapInArrow(fingerprints, "doc_id long, fingerprint long"), "fingerprints")
-    nodes = written(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("least")), "nodes")
-    keyed = nodes.select(F.explode(block_keys(F.col("fingerprint"))).alias("key"), "fingerprint")
-    found = components(keyed.repartition("key").sortWithinPartitions("key").mapInArrow(links(most), "a long, b long"))
-    rooted = (nodes.join(found.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-              .withColumn("root", F.coalesce("root", "fingerprint")))
-    groups = rooted.join(rooted.groupBy("root").agg(F.min("least").alias("component_id")), "root")
-    return rows.join(groups.select("fingerprint", "component_id"), "fingerprint").select(
+    return rows.join(grouped(rows, most).select("fingerprint", "component_id"), "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with the document of smallest id of each group, all columns kept."""
-    return keep_documents(docs, near_duplicates(docs).select(
-        "doc_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept")))
+    """``docs`` with exactly one row of each group, all columns kept.
+
+    The row with the smallest doc_id stays; a missing id comes last, and of
+    rows with the same id, one stays.
+    """
+    docs = numbered(docs)
+    rows = written(docs.select(F.col("doc_id").cast("long"), "text", "_row")
+                   .mapInArrow(fingerprints, "doc_id long, fingerprint long, _row long"), "fingerprints")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("best")
+    # One row per fingerprint first, so that a large group does not meet in one task.
+    best = rows.groupBy("fingerprint").agg(first).select("fingerprint", "best.doc_id", "best._row")
+    best = best.join(grouped(rows, MOST_BITS).select("fingerprint", "root"), "fingerprint").groupBy("root").agg(first)
+    return keep_rows(docs, best.select("best._row"))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,6 +81,16 @@ def test_near_duplicates(docs, odd):
     assert simhash.near_duplicates(odd).count() == 5
 
 
+def test_one_row_of_each_group_stays(spark):
+    text = " ".join(f"w{i}" for i in range(50))
+    rows = [(1, text), (1, text), (1, text), (None, text), (None, "alone"), (None, "alone"), (7, "another one")]
+    landed = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    for stage in (exact.without_exact_duplicates, simhash.without_near_duplicates):
+        left = stage(landed)
+        assert sorted(map(str, left.collect())) == sorted(map(str, spark.createDataFrame(
+            [(1, text), (None, "alone"), (7, "another one")], landed.schema).collect()))
+
+
 def test_links_connect_every_group_with_few_links():
     rng = np.random.default_rng(3)
     centre = rng.integers(0, 1 << 62, 4, np.uint64)
