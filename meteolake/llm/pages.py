@@ -1,31 +1,30 @@
-"""Main text of web pages, by wrapper induction per host.
-
-A few pages of each host are parsed to trees and aligned by simple tree
-matching: the best order-preserving pairing of children whose tags and
-classes agree, counted over whole subtrees. A text that is the same at the
-paired places of all sampled pages belongs to the host's template; one that
-varies is content. Together with the elements and class names that mark menus,
-adverts, notices, forms and reader comments on any host, the template
-says what to leave out of each page.
+"""Main text of web pages, by templates induced per host.
+
+Each page is parsed to a tree and cut into blocks of text, each known by its
+path of tags and classes. A text that stands at the same path on most of a
+host's pages that have this path belongs to the host's template; one that
+varies is content. All different pages of the host are counted, and pages of
+another layout do not disturb, as their paths differ. Elements that mark
+menus, adverts, notices, forms and reader comments on any host are left out too.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
+from itertools import count
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import xxhash
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteolake.llm.common import slices, table, written
 
-#: Pages aligned per host; fewer than LEAST_PAGES different ones give no template.
-SAMPLE = 6
+#: Different pages of a host that must have a text at the same path before it counts as template.
 LEAST_PAGES = 4
-#: Larger pages are not chosen for alignment, whose cost is the product of two pages' nodes.
-ALIGNED_BYTES = 20_000
 BROADCAST_BYTES = 32 << 20
 
 # Elements without content, without an end tag of their own, and those that stand apart as blocks.
@@ -33,25 +32,28 @@ VOID = set("area base br col embed hr img input link meta source track wbr".spli
 BLOCK = set("address article aside blockquote body br caption center dd details dialog div dl dt fieldset figcaption "
             "figure footer form h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table tbody td "
             "tfoot th thead tr ul".split())
-FURNITURE = set("nav header footer aside form script style noscript template head title button select option textarea "
+FURNITURE = set("nav header footer aside script style noscript template head title button select option textarea "
                 "iframe svg dialog menu object canvas".split())
-FURNITURE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|masthead|menu|"
-    r"modal|nav|navbar|navigation|newsletter|notice|popup|promo|promoted|related|replies|respond|share|sharing|sidebar|"
-    r"social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.IGNORECASE)
+FURNITURE_NAMES = set(
+    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments comment-list comments-area "
+    "complementary consent contentinfo cookie cookies cookie-banner cookie-consent cookie-notice disqus disqus_thread footer "
+    "header main-nav masthead menu modal nav navbar navigation newsletter notice popup promo promoted related related-posts "
+    "replies respond search share share-buttons sharing sidebar site-footer site-header site-nav social social-share sponsor "
+    "sponsored subscribe toolbar widget".split())
 CONTENT = {"article", "main"}
+DIGIT = re.compile(r"\d")
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}}
 SCOPE = {"table", "td", "th", "html", "button", "ul", "ol", "dl", "select"}
 
 
 class Node:
-    """An element: tag, tag with class, whether it is page furniture, and its children (texts as strings)."""
+    """An element: tag, tag with class, whether it is or is only named as page furniture, and its children (texts as strings)."""
 
-    __slots__ = ("children", "furniture", "key", "tag")
+    __slots__ = ("children", "furniture", "key", "named", "tag")
 
-    def __init__(self, tag: str, key: str, furniture: bool) -> None:
-        self.tag, self.key, self.furniture = tag, key, furniture
+    def __init__(self, tag: str, key: str, furniture: bool, named: bool = False) -> None:
+        self.tag, self.key, self.furniture, self.named = tag, key, furniture, named
         self.children: list[Node | str] = []
 
 
@@ -77,11 +79,14 @@ class Parser(HTMLParser):
             self.close_open(CLOSES[tag], SCOPE)
         elif tag in BLOCK and tag != "br":
             self.close_open({"p"}, SCOPE)
-        names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-        content = tag in ("html", "body")
-        hidden = any(k == "hidden" for k, _ in attrs)
-        node = Node(tag, f"{tag}.{names}" if names else tag,
-                    tag in FURNITURE or not content and (hidden or bool(names and FURNITURE_NAMES.search(names))))
+        key, furniture, named = tag, tag in FURNITURE, tag == "form"
+        if attrs and tag not in ("html", "body"):
+            names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).split()
+            # Names with digits mostly number the page, not the layout.
+            key = ".".join([tag, *(name for name in names if not DIGIT.search(name))])
+            furniture = furniture or any(k == "hidden" for k, _ in attrs)
+            furniture = furniture or not FURNITURE_NAMES.isdisjoint(re.split(r"[\s_-]+", " ".join(names).lower()))
+        node = Node(tag, key, furniture, named)
         self.stack[-1].children.append(node)
         if tag not in VOID:
             self.stack.append(node)
@@ -106,69 +111,52 @@ def parsed(html: str | None) -> Node:
 
 def blocks(root: Node) -> list[tuple[str, bool, str]]:
     """Path, whether inside an article, and text of each block outside page furniture, in page order."""
-    found: list[tuple[str, bool, str]] = []
+    found: list[tuple[str, bool, tuple[int, ...], str]] = []
     text: list[str] = []
-    place = ("", False)
+    place: tuple[str, bool, tuple[int, ...]] = ("", False, ())
+    numbers = count()
 
     def end() -> None:
         if words := "".join(text).split():
             found.append((*place, " ".join(words)))
         text.clear()
 
-    todo: list[tuple[Node | str | None, str, bool]] = [(root, "", False)]
+    # With each node: its path, whether it is inside an article, and the elements around it that are named as furniture.
+    todo: list[tuple[Node | str | None, str, bool, tuple[int, ...]]] = [(root, "", False, ())]
     while todo:  # not by recursion: broken pages nest thousands deep
-        node, path, inside = todo.pop()
+        node, path, inside, named = todo.pop()
         if node is None:
             end()
         elif isinstance(node, str):
             if not text:
-                place = (path, inside)
+                place = (path, inside, named)
             text.append(node)
         elif not node.furniture:
-            block = node.tag in BLOCK
-            if block:
+            if node.tag in BLOCK or node.named:
                 end()
-                todo.append((None, path, inside))
+                todo.append((None, path, inside, named))
                 path, inside = f"{path}/{node.key}", inside or node.tag in CONTENT
-            todo += [(child, path, inside) for child in reversed(node.children)]
+                if node.named:
+                    named = (*named[-9:], next(numbers))
+            todo += [(child, path, inside, named) for child in reversed(node.children)]
     end()
-    return found
-
-
-def matched(one: Node, two: Node) -> tuple[int, list[tuple[str, str]]]:
-    """Simple tree matching: the number of paired nodes, and the pairs of texts."""
-    left, right = ([c for c in n.children if not isinstance(c, str) or c.strip()] for n in (one, two))
-    best = [[(0, None)] * (len(right) + 1) for _ in range(len(left) + 1)]
-    for i, a in enumerate(left):
-        for j, b in enumerate(right):
-            up, back = best[i][j + 1], best[i + 1][j]
-            option = up if up[0] >= back[0] else back
-            pair = None
-            if isinstance(a, str) and isinstance(b, str):
-                pair = 1, [(a, b)]
-            elif isinstance(a, Node) and isinstance(b, Node) and a.key == b.key:
-                pair = matched(a, b)
-            if pair and best[i][j][0] + pair[0] > option[0]:
-                option = (best[i][j][0] + pair[0], (best[i][j][1], pair[1]))
-            best[i + 1][j + 1] = option
-    total, chain = best[-1][-1]
-    texts: list[tuple[str, str]] = []
-    while chain:
-        chain, own = chain
-        texts += own
-    return total + 1, texts
-
-
-def induced(pages: list[str]) -> list[str]:
-    """The constant texts of a host, from a few of its pages."""
-    trees = [parsed(html) for html in dict.fromkeys(pages)]
-    if len(trees) < LEAST_PAGES:
-        return []
-    constant: set[str] | None = None
-    for other in trees[1:]:
-        same = {" ".join(a.split()) for a, b in matched(trees[0], other)[1] if a.split() == b.split()}
-        constant = same if constant is None else constant & same
-    return sorted(constant or ())
+    return [(path, inside, text) for path, inside, _, text in unnamed(found)]
+
+
+def unnamed(found: list[tuple[str, bool, tuple[int, ...], str]]) -> list[tuple[str, bool, tuple[int, ...], str]]:
+    """The blocks outside elements that are named as furniture.
+
+    A name alone does not discard the main part of a page: if no article
+    stands outside such elements, those that hold one, or half of the text, stay.
+    """
+    if any(inside and not named for _, inside, named, _ in found) or not any(named for _, _, named, _ in found):
+        return [block for block in found if not block[2]]
+    sizes: Counter[int] = Counter()
+    for _, _, named, text in found:
+        sizes.update(dict.fromkeys(named, len(text)))
+    half = sum(len(text) for *_, text in found) / 2
+    main = {i for _, inside, named, _ in found if inside for i in named} | {i for i, size in sizes.items() if size >= half}
+    return [block for block in found if main.issuperset(block[2])]
 
 
 def host(url: str) -> Column:
@@ -176,52 +164,57 @@ def host(url: str) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^\w+://([^/?#]+)", 1))
 
 
-def templates(pages: DataFrame) -> DataFrame:
-    """host and template (its constant texts) for hosts with enough pages."""
-    order = Window.partitionBy("host").orderBy(F.xxhash64("html"), "html")
-    few = (pages.select(host("url").alias("host"), "html")
-           .where(f"html IS NOT NULL AND host <> '' AND length(html) <= {ALIGNED_BYTES}")
-           .withColumn("n", F.row_number().over(order)).where(F.col("n") <= SAMPLE)
-           .groupBy("host").agg(F.collect_list("html").alias("pages")))
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [induced(sorted(own)) for own in batch.column("pages").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(found, pa.list_(pa.string()))],
-                                             ["host", "template"])
-
-    return few.mapInArrow(run, "host string, template array<string>").where(F.size("template") > 0)
+def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The blocks of each page: texts, hashes of their paths and of path with text, and whether inside an article."""
+    digest = xxhash.xxh64_intdigest
+    for batch in slices(batches, "html"):
+        offsets, paths, nodes, inside, texts = [0], [], [], [], []
+        for html in batch.column("html").to_pylist():
+            for path, within, text in blocks(parsed(html)):
+                key = digest(path)
+                paths.append(key >> 1)
+                nodes.append(digest(text) >> 1)
+                inside.append(within)
+                texts.append(text)
+            offsets.append(len(texts))
+        lists = [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values, kind)) for values, kind in (
+            (paths, pa.int64()), (nodes, pa.int64()), (inside, pa.bool_()), (texts, pa.string()))]
+        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("page_id", "url", "host", "page")), *lists],
+                                         ["page_id", "url", "host", "page", "paths", "nodes", "inside", "texts"])
 
 
-def main_text(html: str | None, template: Iterable[str] = ()) -> str:
-    """The main text of a page: its article if it marks one, else all but template and furniture."""
-    found = blocks(parsed(html))
-    if any(inside for _, inside, _ in found):
-        return "\n".join(text for _, inside, text in found if inside)
-    constant = set(template)
-    return "\n".join(text for _, _, text in found if text not in constant)
+def templates(pages: DataFrame) -> DataFrame:
+    """host and template (hashes of its constant blocks), from the blocks of all different pages of each host."""
+    found = (pages.where("host <> ''").select("host", "page", "paths", "nodes").dropDuplicates(["host", "page"])
+             .select("host", F.explode(F.array_distinct(F.concat(
+                 F.arrays_zip("paths", "nodes"),
+                 F.transform("paths", lambda path: F.struct(path.alias("paths"), F.lit(-1).cast("long").alias("nodes")))))).alias("at"))
+             .groupBy("host", "at.paths", "at.nodes").count().where(F.col("count") >= LEAST_PAGES))
+    found = written(found, "counts")
+    having = found.where("nodes = -1").select("host", "paths", F.col("count").alias("having"))
+    return (found.where("nodes <> -1").join(having, ["host", "paths"]).where("2 * count > having")
+            .groupBy("host").agg(F.collect_list("nodes").alias("template")))
 
 
 def extracted(pages: DataFrame) -> DataFrame:
     """The main text of each row of ``pages`` (page_id, url, html).
 
-    Returns page_id, url and text. A NULL or empty page has an empty text; a
-    page without an address is read without a template. Repeated rows give
-    repeated results, and other columns are ignored.
+    It is the page's article if it marks one, else what varies between the
+    pages of a host, outside page furniture. Returns page_id, url and text. A NULL or empty page has an empty
+    text; a page without an address is read without a template. Repeated rows
+    give repeated results, and other columns are ignored.
     """
-    pages = pages.select("page_id", "url", "html")
+    pages = written(pages.select("page_id", "url", "html", host("url").alias("host"), F.xxhash64("html").alias("page")).mapInArrow(
+        read, "page_id long, url string, host string, page long, paths array<long>, nodes array<long>, "
+              "inside array<boolean>, texts array<string>"), "blocks")
     known = written(templates(pages), "templates")
-    size = known.agg(F.sum(F.length(F.concat_ws("", "template")) + F.length("host"))).first()[0] or 0
-    joined = pages.withColumn("host", host("url")).join(F.broadcast(known) if size < BROADCAST_BYTES else known, "host", "left")
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "html"):
-            texts = [main_text(html, template or ()) for html, template in
-                     zip(batch.column("html").to_pylist(), batch.column("template").to_pylist(), strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())],
-                                             ["page_id", "url", "text"])
-
-    return joined.select("page_id", "url", "html", "template").mapInArrow(run, "page_id long, url string, text string")
+    size = known.agg(F.sum(8 * F.size("template") + F.length("host"))).first()[0] or 0
+    joined = pages.join(F.broadcast(known) if size < BROADCAST_BYTES else known, "host", "left")
+    varying = F.when(F.col("template").isNull(), F.col("texts")).otherwise(
+        F.filter("texts", lambda _, i: ~F.array_contains("template", F.get("nodes", i))))
+    article = F.filter("texts", lambda _, i: F.get("inside", i))
+    return joined.select("page_id", "url", varying.alias("varying"), article.alias("article")).select(
+        "page_id", "url", F.concat_ws("\n", F.when(F.size("article") > 0, F.col("article")).otherwise(F.col("varying"))).alias("text"))
 
 
 def text_of_pages(spark: SparkSession, data_dir: str) -> DataFrame:

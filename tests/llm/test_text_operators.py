@@ -228,11 +228,22 @@ def test_trees_learn_and_keep_directions():
         assert (np.diff(trees.score(line).reshape(50, 20), axis=1) <= 1e-12).all()
 
 
+def main_texts(spark, htmls, url="http://a.example/x"):
+    """The main text of each page of one made-up host."""
+    rows = spark.createDataFrame(list(enumerate([url] * len(htmls))), "page_id long, url string")
+    rows = rows.join(spark.createDataFrame(list(enumerate(htmls)), "page_id long, html string"), "page_id")
+    return [r.text for r in pages.extracted(rows).orderBy("page_id").collect()]
+
+
 def test_main_text(spark):
     page = "<nav>Menu</nav><div id=x><p>One &amp; <b>two</b>\n three<p>Four<br>five</div><div class='comments'><p>Hi</div>"
-    assert pages.main_text(page) == "One & two three\nFour\nfive"
-    assert pages.main_text(f"<div>About</div><article>{page}</article>") == "One & two three\nFour\nfive"
-    assert pages.main_text(None) == pages.main_text("") == ""
+    assert main_texts(spark, [page, f"<article>{page}</article>", None, ""]) == ["One & two three\nFour\nfive"] * 2 + ["", ""]
     site = [(i, "http://a.example/x", f"<body><div>Since 1999</div><div><p>Story {i}</div></body>") for i in range(8)]
     rows = pages.extracted(spark.createDataFrame([*site, (9, None, None), (None, "x", "<p>y")], "page_id long, url string, html string"))
     assert {(r.page_id, r.text) for r in rows.collect()} == {*((i, f"Story {i}") for i in range(8)), (9, ""), (None, "y")}
+
+
+def test_templates_count_all_different_pages(spark):
+    long = "word " * 5000
+    site = [f"<div>Since 1999</div><div><p>{long}{i}</div>" for i in range(4)] * 2 + ["<table><tr><td>Other layout</table>"]
+    assert main_texts(spark, site) == [f"{long}{i}" for i in range(4)] * 2 + ["Other layout"]
