@@ -34,6 +34,7 @@ BLOCK = set("address article aside blockquote body br caption center dd details
             "tfoot th thead tr ul".split())
 FURNITURE = set("nav header footer aside script style noscript template head title button select option textarea "
                 "iframe svg dialog menu object canvas".split())
+# Whole class names, ids and roles; parts of names also occur on wrappers and topics ("has-sidebar", "tag-cookies").
 FURNITURE_NAMES = set(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments comment-list comments-area "
     "complementary consent contentinfo cookie cookies cookie-banner cookie-consent cookie-notice disqus disqus_thread footer "
@@ -85,7 +86,7 @@ class Parser(HTMLParser):
             # Names with digits mostly number the page, not the layout.
             key = ".".join([tag, *(name for name in names if not DIGIT.search(name))])
             furniture = furniture or any(k == "hidden" for k, _ in attrs)
-            furniture = furniture or not FURNITURE_NAMES.isdisjoint(re.split(r"[\s_-]+", " ".join(names).lower()))
+            named = tag not in CONTENT and (named or not FURNITURE_NAMES.isdisjoint(map(str.lower, names)))
         node = Node(tag, key, furniture, named)
         self.stack[-1].children.append(node)
         if tag not in VOID:

@@ -247,3 +247,10 @@ def test_templates_count_all_different_pages(spark):
     long = "word " * 5000
     site = [f"<div>Since 1999</div><div><p>{long}{i}</div>" for i in range(4)] * 2 + ["<table><tr><td>Other layout</table>"]
     assert main_texts(spark, site) == [f"{long}{i}" for i in range(4)] * 2 + ["Other layout"]
+
+
+def test_names_alone_do_not_discard_the_main_part(spark):
+    assert main_texts(spark, [
+        "<div class='has-sidebar'><p>One</div>", "<article class='post tag-cookies category-social'>Two</article>",
+        "<div class=widget><article>Three</article></div>", "<div class=banner><p>A long story</div><p>End",
+        "<article>Four</article><div class='ad big'>Buy</div>"]) == ["One", "Two", "Three", "A long story\nEnd", "Four"]
