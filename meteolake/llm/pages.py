@@ -200,8 +200,9 @@ def templates(pages: DataFrame) -> DataFrame:
 def extracted(pages: DataFrame) -> DataFrame:
     """The main text of each row of ``pages`` (page_id, url, html).
 
-    It is the page's article if it marks one, else what varies between the
-    pages of a host, outside page furniture. Returns page_id, url and text. A NULL or empty page has an empty
+    It is what varies between the pages of a host, outside page furniture.
+    Where nothing varies, the text of the page's article stays, as it may be a
+    copy. Returns page_id, url and text. A NULL or empty page has an empty
     text; a page without an address is read without a template. Repeated rows
     give repeated results, and other columns are ignored.
     """
@@ -215,7 +216,7 @@ def extracted(pages: DataFrame) -> DataFrame:
         F.filter("texts", lambda _, i: ~F.array_contains("template", F.get("nodes", i))))
     article = F.filter("texts", lambda _, i: F.get("inside", i))
     return joined.select("page_id", "url", varying.alias("varying"), article.alias("article")).select(
-        "page_id", "url", F.concat_ws("\n", F.when(F.size("article") > 0, F.col("article")).otherwise(F.col("varying"))).alias("text"))
+        "page_id", "url", F.concat_ws("\n", F.when(F.size("varying") > 0, F.col("varying")).otherwise(F.col("article"))).alias("text"))
 
 
 def text_of_pages(spark: SparkSession, data_dir: str) -> DataFrame:

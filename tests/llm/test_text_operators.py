@@ -243,6 +243,11 @@ def test_main_text(spark):
     assert {(r.page_id, r.text) for r in rows.collect()} == {*((i, f"Story {i}") for i in range(8)), (9, ""), (None, "y")}
 
 
+def test_text_outside_a_teaser_article_stays(spark):
+    site = [f"<div>About</div><article>Teaser {i}</article><div><p>Story {i}</div>" for i in range(5)]
+    assert main_texts(spark, site) == [f"Teaser {i}\nStory {i}" for i in range(5)]
+
+
 def test_templates_count_all_different_pages(spark):
     long = "word " * 5000
     site = [f"<div>Since 1999</div><div><p>{long}{i}</div>" for i in range(4)] * 2 + ["<table><tr><td>Other layout</table>"]
