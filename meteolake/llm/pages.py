@@ -174,7 +174,7 @@ def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for path, within, text in blocks(parsed(html)):
                 key = digest(path)
                 paths.append(key >> 1)
-                nodes.append(digest(text) >> 1)
+                nodes.append(digest(text, key) >> 1)
                 inside.append(within)
                 texts.append(text)
             offsets.append(len(texts))

@@ -259,3 +259,8 @@ def test_names_alone_do_not_discard_the_main_part(spark):
         "<div class='has-sidebar'><p>One</div>", "<article class='post tag-cookies category-social'>Two</article>",
         "<div class=widget><article>Three</article></div>", "<div class=banner><p>A long story</div><p>End",
         "<article>Four</article><div class='ad big'>Buy</div>"]) == ["One", "Two", "Three", "A long story\nEnd", "Four"]
+
+
+def test_template_is_removed_only_at_its_path(spark):
+    site = [f"<ul><li>Sports<li>News</ul><div><h2>{'Sports' if i == 0 else f'Topic {i}'}</h2><p>Story {i}</div>" for i in range(6)]
+    assert main_texts(spark, site)[:2] == ["Sports\nStory 0", "Topic 1\nStory 1"]
