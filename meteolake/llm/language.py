@@ -26,20 +26,21 @@ from meteolake.llm.common import slices, table
 
 #: Labelled documents read per language, about; chosen by a hash of the text.
 SAMPLE = 400
-MAX_LANGUAGES = 100
 MAX_WORDS = 100_000
 MAX_GRAMS = 40_000
 LONGEST = 4
 UNKNOWN = "und"
 LETTERS = re.compile(r"[^\W\d_]+")
+#: Tokens remembered, and numbers held for them, which grow with the languages.
 CACHED_TOKENS = 500_000
+CACHED_NUMBERS = 10_000_000
 #: Least mean certainty of a document that the filter keeps.
 LEAST_SCORE = 0.35
 
 
 def sample(labelled: DataFrame, most: int) -> DataFrame:
     """About ``most`` documents of each language, without moving any text."""
-    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
+    counts = labelled.groupBy("lang").count().collect()
     shares = F.create_map(*(F.lit(x) for r in counts for x in (r["lang"], min(1.0, most / r["count"]))))
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
     return labelled.where(draw < F.element_at(shares, F.col("lang")))
@@ -48,9 +49,10 @@ def sample(labelled: DataFrame, most: int) -> DataFrame:
 def fit(labelled: DataFrame, most: int = SAMPLE) -> dict[str, Any]:
     """Count words and n-grams per language in ``labelled`` (text, lang).
 
-    Rows without a text or a language are left out. Only ``most`` documents
-    per language are read, and only the most frequent MAX_WORDS words and
-    MAX_GRAMS n-grams of each length are kept.
+    Rows without a text or a language are left out; every other language is
+    learned. Only about ``most`` documents per language are read, and only
+    MAX_WORDS words and MAX_GRAMS n-grams of each length are kept: those most
+    frequent within any one language, so that rare languages keep theirs.
     """
     labelled = labelled.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
     words = (sample(labelled, most) if labelled.take(1) else labelled).select(
@@ -60,13 +62,13 @@ def fit(labelled: DataFrame, most: int = SAMPLE) -> dict[str, Any]:
     grams = [words.where(F.length("term") + 2 >= size).select("lang", "n", F.explode(F.transform(
         F.sequence(F.lit(1), F.length("term") + 3 - size), lambda i, size=size: F.substring(marked, i, F.lit(size))
     )).alias("term")).groupBy("lang", "term").agg(F.sum("n").alias("n")) for size in range(1, LONGEST + 1)]
-    languages: list[str] = []
+    totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
+    languages = sorted(row["lang"] for row in totals.collect())
     tables = []
     for counts, most_terms in [(words.where("n > 1"), MAX_WORDS), *((g, MAX_GRAMS) for g in grams)]:
-        top = (counts.groupBy("term").agg(F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by"),
-                                          F.sum("n").alias("all"))
-               .orderBy(F.desc("all"), "term").limit(most_terms).collect())
-        languages = languages or sorted({lang for row in top for lang in row["by"]})
+        top = (counts.join(F.broadcast(totals), "lang").groupBy("term").agg(F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by"),
+                                          F.max(F.col("n") / F.col("total")).alias("share"))
+               .orderBy(F.desc("share"), "term").limit(most_terms).collect())
         seen = np.array([[row["by"].get(lang, 0) for lang in languages] for row in top], np.float64)
         seen = seen.reshape(len(top), len(languages))
         logs = np.log((seen + 0.1) / (seen.sum(axis=0) + 0.1 * max(1, len(top))))
@@ -133,7 +135,7 @@ class Reader:
         if not n or not len(filled):
             return languages, scores
         tokens = split.flatten().dictionary_encode()
-        if len(self.places) > CACHED_TOKENS:
+        if len(self.places) > CACHED_TOKENS or self.rows.size > CACHED_NUMBERS:
             self.places.clear()
             self.rows = self.rows[:0]
         met = tokens.dictionary.to_numpy(zero_copy_only=False).tolist()

@@ -207,6 +207,15 @@ def test_language_on_held_out_documents(spark, sf001, odd):
     assert {(r.lang_pred, r.score) for r in unknown} == {("und", 0.0)}
 
 
+def test_every_labelled_language_is_learned(spark):
+    # Made-up languages, each with words of its own two letters.
+    codes = [a + b for a in "abcdefghijk" for b in "lmnopqrstuv"]
+    rows = [(i, f"{c}{c} {c}{c[::-1]} {c}{c}{c} " * 5, c) for i, c in enumerate(codes)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r.doc_id: r.lang_pred for r in language.predicted(texts, language.fit(texts)).collect()}
+    assert found == dict(enumerate(codes))
+
+
 def test_statistics(docs, odd):
     text = TEXTS[-1]
     assert quality.statistics(text)[:5] == (8, 11, 6, 1, 0)
