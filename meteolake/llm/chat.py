@@ -46,6 +46,8 @@ def rendered(role: Column, text: Column) -> Column:
 
 
 END = "<|end|>\n"
+#: What opens a turn. The possessive repeat reads roles of any length without recursion.
+HEAD = r"(?s)^<\|((?:[^|\\]|\\.)*+)\|>"
 
 
 def windows(turns: DataFrame, budget: int = BUDGET, history: int = HISTORY, system: int = SYSTEM) -> DataFrame:
@@ -109,8 +111,7 @@ def read_back(formatted: DataFrame) -> DataFrame:
     turns = F.split("formatted", r"<\|end\|>\n")  # the last part is empty
     fresh = F.slice(turns, F.col("context") + 1, F.size(turns) - 1 - F.col("context"))
     plain = F.transform(fresh, lambda t: F.concat(
-        restored(F.regexp_extract(t, r"(?s)^<\|((?:[^|\\]|\\.)*)\|>", 1)), F.lit("\n"),
-        restored(F.regexp_replace(t, r"(?s)^<\|(?:[^|\\]|\\.)*\|>", "")), F.lit("\n")))
+        restored(F.regexp_extract(t, HEAD, 1)), F.lit("\n"), restored(F.regexp_replace(t, HEAD, "")), F.lit("\n")))
     loss = F.transform("loss", lambda p: restored(F.substring(F.col("formatted"), p.start, p.length)))
     parts = formatted.select("conv_id", "start", F.size(fresh).alias("n"), F.concat_ws("", plain).alias("plain"),
                              F.concat_ws("", loss).alias("loss"), F.length("formatted").alias("chars"))

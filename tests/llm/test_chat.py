@@ -32,3 +32,10 @@ def test_windows_read_back_to_every_turn_once(spark):
     assert len(parts) > 5 and all(p.formatted.startswith("<|system|>be brief<|end|>") for p in parts)
     assert all(len(p.formatted.split()) <= 200 for p in parts) and any(p.context > 1 for p in parts)
     assert windows(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_long_roles_read_back(spark):
+    role = "made-up role|" * 40_000
+    turns = spark.createDataFrame([(1, 0, role, "text")], "conv_id long, turn long, role string, text string")
+    row, = read_back(windows(turns)).collect()
+    assert row.turns_sha256 == digest(f"{role}\ntext\n")
