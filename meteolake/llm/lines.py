@@ -171,9 +171,11 @@ def removed(index: LineIndex, doc_ids: DataFrame) -> LineIndex:
 
 def reference_counts(index: LineIndex) -> DataFrame:
     """high, low, references, keeper and last (smallest and largest id), for lines of several documents only."""
-    return (index.references.join(index.candidates.distinct(), KEY, "left_semi").groupBy(*KEY)
+    # Grouping by a struct keeps the aggregation apart from the join, so that a very frequent line is
+    # summed up before it moves, and its join can be split over tasks.
+    return (index.references.join(index.candidates.distinct(), KEY, "left_semi").groupBy(F.struct(*KEY).alias("key"))
             .agg(F.count("*").alias("references"), F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last"))
-            .where("keeper < last"))
+            .where("keeper < last").select("key.*", "references", "keeper", "last"))
 
 
 def cleaned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
