@@ -23,9 +23,9 @@ def write_table(df: DataFrame, name: str = "stage") -> DataFrame:
 def write_checked(checked: DataFrame, name: str) -> DataFrame:
     """Write checked rows to a folder of valid rows and one of rejects, and read both back.
 
-    ``checked`` has ``valid`` and ``missing``. Under a new folder, ``valid=true``
-    is the output that later steps read; ``valid=false`` holds the rejects
-    with what each lacks.
+    ``checked`` has ``valid`` and what rejects lack. Under a new folder,
+    ``valid=true`` is the output that later steps read; ``valid=false`` holds
+    the rejects.
     """
     path = scratch_path(checked.sparkSession, name)
     checked.write.mode("errorifexists").partitionBy("valid").parquet(path)

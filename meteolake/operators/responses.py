@@ -73,30 +73,34 @@ def with_missing(responses: DataFrame, body: str = "body") -> DataFrame:
     )
 
 
-def split_valid(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(valid, rejected) responses; rejected ones carry their ``missing`` list."""
-    checked = with_missing(responses)
-    return checked.where("valid").drop("missing", "valid"), checked.where("NOT valid")
+def judged_polls(responses: DataFrame, locations: DataFrame) -> DataFrame:
+    """Each landed response as a labelled, minute-stamped observation, or with the ``reason`` for rejecting it.
 
-
-def collect_observations(responses: DataFrame, locations: DataFrame) -> DataFrame:
-    """Valid, labelled, minute-stamped observations: one per distinct valid poll.
-
-    Responses whose request term is not registered are left out, as are
-    invalid ones. The city name comes from the registry, never the body.
+    A response is rejected for missing readings, which the reason names, or
+    for a request term that is not registered. The city name comes from the
+    registry, never the body. Works row by row, so ``responses`` may be a stream.
     """
     polls = responses.select("response_id", "location", "received_at", "body")
-    valid = with_measurements(with_missing(polls).where("valid")).drop("missing", "valid", "body")
-    labelled = label_by_term(distinct_responses(valid), locations).where(F.col("location_id").isNotNull())
-    return labelled.select(
+    checked = with_measurements(with_missing(polls)).drop("body")
+    reason = (F.when(~F.col("valid"), F.concat(F.lit("missing "), F.concat_ws(", ", "missing")))
+              .when(F.col("location_id").isNull(), F.lit("unknown request term")))
+    return label_by_term(checked, locations).select(
         "response_id",
+        "location",
         "location_id",
         "CityName",
         *[name for _, name in RESPONSE_PATHS],
         F.date_trunc("minute", "received_at").alias("CreationTime"),
+        reason.alias("reason"),
     )
 
 
+def collect_observations(responses: DataFrame, locations: DataFrame) -> DataFrame:
+    """Valid, labelled, minute-stamped observations: one per distinct valid poll."""
+    accepted = judged_polls(responses, locations).where("reason IS NULL").drop("location", "reason")
+    return distinct_responses(accepted)
+
+
 def publish_observations(observations: DataFrame, transport: Transport) -> None:
     """Publish collected observations to the topic as unkeyed UTF-8 JSON messages.
 

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meteolake.config import scratch_path
+from meteolake.functions.decode import with_decoded
 from meteolake.functions.names import term_key
 from meteolake.operators import registry, responses as resp
 from meteolake.operators.joins import write_checked
 from meteolake.plans.common import decoded_topic, job
-from meteolake.schema import RESPONSE_PATHS
+from meteolake.schema import FIELDS, RESPONSE_PATHS
 from meteolake.sources import tables
+from meteolake.sources.topic import files
 
 
 @job
@@ -49,11 +52,45 @@ def validate_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def collect_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid polls turned into labelled, minute-stamped observations."""
-    observations = resp.collect_observations(
-        tables.responses(spark, data_dir), tables.locations(spark, data_dir)
-    )
-    return observations.drop("location_id")
+    """Valid polls turned into labelled, minute-stamped observations, each published to a topic once.
+
+    Rejected polls are written with their reason beside the accepted ones.
+    """
+    landed = tables.responses(spark, data_dir, "response_id", "location", "received_at", "body")
+    judged = resp.distinct_responses(resp.judged_polls(landed, tables.locations(spark, data_dir)))
+    kept = write_checked(judged.withColumn("valid", F.col("reason").isNull()), "observations").where("valid")
+    resp.publish_observations(kept, files(scratch_path(spark, "published")))
+    return kept.select("response_id", "CityName", *[name for _, name in RESPONSE_PATHS], "CreationTime")
+
+
+def delivery(expected: DataFrame, found: DataFrame) -> DataFrame:
+    """How each expected observation arrived among the ``found`` ones; both have response_id and the seven fields.
+
+    Per id: whether it was expected, how many messages carry it, how many of
+    these differ from the expected row (NULL equals NULL, NaN equals NaN, times
+    by minute), and a status. Messages without an id share one row.
+    """
+    def minute(name: str) -> Column:
+        return F.date_trunc("minute", name) if name == "CreationTime" else F.col(name)
+
+    sent = expected.select("response_id", F.struct(*(minute(name).alias(name) for name in FIELDS)).alias("sent"))
+    got = found.select("response_id", F.struct(*(minute(name).alias(name) for name in FIELDS)).alias("got"))
+    traced = got.where("response_id IS NOT NULL").join(sent, "response_id", "full_outer").unionByName(
+        got.where("response_id IS NULL"), allowMissingColumns=True)
+    differs = F.col("sent").isNotNull() & F.col("got").isNotNull() & ~F.col("sent").eqNullSafe(F.col("got"))
+    status = (F.when(~F.col("expected"), "unexpected").when(F.col("messages") == 0, "missing")
+              .when(F.col("altered") > 0, "altered").when(F.col("messages") > 1, "repeated").otherwise("delivered"))
+    return traced.groupBy("response_id").agg(
+        F.bool_or(F.col("sent").isNotNull()).alias("expected"), F.count("got").alias("messages"),
+        F.count_if(differs).alias("altered")).withColumn("status", status)
+
+
+@job
+def audit_poll_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace every poll by its id from collection to the topic: lost, changed, repeated or delivered."""
+    expected = resp.collect_observations(tables.responses(spark, data_dir), tables.locations(spark, data_dir))
+    tracked = tables.read_table(spark, data_dir, "tracked_messages", "response_id", "value", parse=True)
+    return delivery(expected, with_decoded(tracked, "value", ["response_id"]))
 
 
 @job

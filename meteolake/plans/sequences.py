@@ -18,6 +18,8 @@ from meteolake.plans.stats import daily_summary
 
 # Reading order within a place.
 ORDER = ["CreationTime", "partition", "offset"]
+# Hours of a gap that are filled in one piece.
+HOURS_TOGETHER = 10_000
 
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,9 +175,10 @@ def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_filled(readings: DataFrame) -> DataFrame:
     """A gap-free hourly series per place carrying the last reading forward.
 
-    Readings are first reduced to the last one of each (place, hour); the
-    hour grid and the forward fill then work on one row per place and hour,
-    whose count is bounded by the time span, not by the number of readings.
+    Readings are first reduced to the last one of each (place, hour). Each of
+    these rows then yields its own hour and those up to the next one. A long
+    gap is cut into pieces that are spread over the tasks, so a single
+    reading with a time far ahead neither fails nor fills one task.
     """
     hour = F.date_trunc("hour", "CreationTime")
     last = F.max_by(
@@ -183,20 +186,15 @@ def hourly_filled(readings: DataFrame) -> DataFrame:
         F.struct(*ORDER),
     )
     per_hour = readings.groupBy("location_id", hour.alias("hour")).agg(last.alias("_r"))
-    span = per_hour.groupBy("location_id").agg(F.min("hour").alias("_h0"), F.max("hour").alias("_h1"))
-    grid = span.select(
-        "location_id",
-        F.explode(F.sequence("_h0", "_h1", F.expr("INTERVAL 1 HOUR"))).alias("hour"),
-    )
-    joined = grid.join(per_hour, ["location_id", "hour"], "left")
-    w = Window.partitionBy("location_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
-    filled = joined.withColumn("_f", F.last("_r", ignorenulls=True).over(w))
-    return filled.select(
-        "location_id", "hour",
-        F.col("_f.source_time").alias("source_time"),
-        F.col("_f.Temperature").alias("Temperature"),
-        F.col("_f.Humidity").alias("Humidity"),
-        F.col("_r").isNull().alias("filled"),
+    following = F.lead("hour").over(Window.partitionBy("location_id").orderBy("hour"))
+    hours = F.coalesce(((F.unix_seconds(following) - F.unix_seconds("hour")) / 3600).cast("long"), F.lit(1))
+    pieces = per_hour.withColumn("_hours", hours).withColumn(
+        "_from", F.explode(F.sequence(F.lit(0), F.col("_hours") - 1, F.lit(HOURS_TOGETHER))))
+    last_hour = F.least(F.col("_from") + HOURS_TOGETHER, "_hours") - 1
+    grid = pieces.repartition("location_id", "hour", "_from").withColumn("_n", F.explode(F.sequence("_from", last_hour)))
+    return grid.select(
+        "location_id", F.timestamp_seconds(F.unix_seconds("hour") + F.col("_n") * 3600).alias("hour"),
+        "_r.source_time", "_r.Temperature", "_r.Humidity", (F.col("_n") > 0).alias("filled"),
     )
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from meteolake.functions.order import newest
 from meteolake.operators import registry
 from meteolake.operators.joins import lookup_join, write_table
+from meteolake.operators.neighbours import nearest_places
 from meteolake.operators.responses import collect_observations
 from meteolake.operators.views import latest_per_key
 from meteolake.plans.common import city_readings, clean, job, usable
@@ -76,6 +77,51 @@ def daily_city_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_summary(city_readings(spark, data_dir))
 
 
+def summary_versions(readings: DataFrame) -> DataFrame:
+    """Each place's daily mean temperature as it was known at the end of every day on which readings arrived.
+
+    Readings are summed per place, day and day of arrival; running totals
+    over the arrival days, few per place and day, give the versions.
+    """
+    arrived = readings.groupBy("location_id", F.to_date("CreationTime").alias("day"),
+                               F.to_date("timestamp").alias("known_on")).agg(
+        _count().alias("added"), F.sum(_T()).alias("_sum"), F.count(_T()).alias("_n"))
+    so_far = (Window.partitionBy("location_id", "day").orderBy("known_on")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return arrived.select("location_id", "day", "known_on", "added", F.sum("added").over(so_far).alias("readings"),
+                          F.try_divide(F.sum("_sum").over(so_far), F.sum("_n").over(so_far)).alias("temp_avg"))
+
+
+@job
+def daily_summary_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each place's daily mean temperature, so that a past report can be reproduced."""
+    return summary_versions(city_readings(spark, data_dir, with_time=True))
+
+
+def against_neighbours(daily: DataFrame, places: DataFrame, k: int = 5) -> DataFrame:
+    """Daily means (location_id, day, temp_avg) beside the mean of the ``k`` nearest places on the same day.
+
+    ``places`` has location_id, latitude and longitude. Rows without a mean or
+    a position are left out, and such places are nobody's neighbours.
+    """
+    located = places.where(usable("latitude") & usable("longitude")).select("location_id", "latitude", "longitude")
+    daily = write_table(lookup_join(daily.where("temp_avg IS NOT NULL").select("location_id", "day", "temp_avg"), located,
+                                    "location_id", "inner"), "daily")
+    near = nearest_places(daily.select("location_id", "latitude", "longitude").distinct(), k)
+    theirs = lookup_join(daily.select(F.col("location_id").alias("neighbour"), "day", "temp_avg"),
+                         near.select("neighbour", "location_id"), "neighbour", "inner")
+    around = theirs.groupBy("location_id", "day").agg(
+        _count().cast("int").alias("neighbours"), F.avg("temp_avg").alias("neighbour_avg"))
+    return daily.join(around, ["location_id", "day"], "left").select(
+        "location_id", "day", "temp_avg", F.coalesce("neighbours", F.lit(0)).alias("neighbours"), "neighbour_avg")
+
+
+@job
+def neighbour_temperature_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each place's daily mean temperature beside that of its five nearest places."""
+    return against_neighbours(daily_summary(city_readings(spark, data_dir)), tables.locations(spark, data_dir))
+
+
 @job
 def sliding_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-hour windows starting every whole hour, per place."""

@@ -10,6 +10,7 @@ processing-time trigger.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,14 +19,16 @@ from pyspark.sql import functions as F
 from meteolake.config import scratch_path
 from meteolake.functions.decode import with_decoded
 from meteolake.functions.encode import message_value, unkeyed
+from meteolake.operators import views
+from meteolake.operators.joins import write_table
 from meteolake.operators.registry import resolve
-from meteolake.plans.common import decoded_topic, job
-from meteolake.plans.serving import topic_history
+from meteolake.plans.common import decoded_topic, job, usable
+from meteolake.plans.serving import latest_rows, topic_history
 from meteolake.plans.topic import classify
 from meteolake.schema import FIELDS, MEASURES
 from meteolake.sources import fs, history, tables
 from meteolake.sources.topic import files, read_stream
-from meteolake.streaming import compaction, jobs, snapshots
+from meteolake.streaming import compaction, jobs, monitor, snapshots
 from meteolake.streaming.ingest import await_all, start_ingest
 
 
@@ -53,6 +56,42 @@ def ingest_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.read_folder(spark, out)
 
 
+def table_over(spark: SparkSession, folder: str) -> str:
+    """The name of the typed catalog table over a history folder, declared if there is none yet."""
+    name = "history_" + hashlib.sha256(folder.encode()).hexdigest()[:16]
+    history.register_table(spark, name, folder)
+    return name
+
+
+@job
+def latest_records_api(spark: SparkSession, data_dir: str, k: int = 3, root: str | None = None) -> DataFrame:
+    """The three newest rows of the stored history, numbered 1 to 3: the serving query.
+
+    The history table first takes what is new on the topic. With the ``root`` of
+    an earlier call that is only what came since; ``serving.latest_from_table``
+    gives the rows as JSON records.
+    """
+    root = root or scratch_path(spark, "served-history")
+    folder = os.path.join(root, "history")
+    _run(start_ingest(spark, topic_transport(data_dir), folder, os.path.join(root, "checkpoint"),
+                      available_now=True, console=False))
+    return latest_rows(spark, table_over(spark, folder), k)
+
+
+@job
+def run_weather_monitor(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Take all landed polls to the stored history and number its three newest rows.
+
+    With the ``root`` of an earlier run, only polls landed since are added.
+    The newest rows are also written as JSON records, which the monitor serves.
+    """
+    root = root or scratch_path(spark, "monitor")
+    table = table_over(spark, monitor.run_once(
+        tables.stream_table(spark, data_dir, "responses"), tables.locations(spark, data_dir), root))
+    views.export_json(latest_rows(spark, table), scratch_path(spark, "served"))
+    return views.with_newest_index(history.scan_table(spark, table))
+
+
 @job
 def stream_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the newest-three view current from the stream; return the newest snapshot."""
@@ -99,7 +138,8 @@ def stream_dedup_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop producer re-sends arriving within ten minutes of the first copy."""
     out, state = scratch_path(spark, "deduped"), scratch_path(spark, "dedup-state")
     records = read_stream(spark, topic_transport(data_dir))
-    _run(jobs.drop_resends(records, out, state, scratch_path(spark, "dedup-ckpt")))
+    partitions = tables.messages(spark, data_dir, "partition").distinct().count()
+    _run(jobs.drop_resends(records, out, state, scratch_path(spark, "dedup-ckpt"), partitions=partitions))
     return snapshots.read_batches(spark, out, jobs.KEPT_SCHEMA)
 
 
@@ -139,9 +179,17 @@ def compact_history_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def register_history_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every archived history line parsed by position into the seven typed fields."""
+    """Every archived history line parsed by position into the seven typed fields.
+
+    The lines are also laid out as the history folder they came from, over which
+    a typed catalog table is declared.
+    """
     lines = tables.history_lines(spark, data_dir, "file_name", "line_no", "line")
-    return history.parse_lines(lines, "line", ["file_name", "line_no"]).drop("_unbalanced")
+    parsed = history.parse_lines(lines, "line", ["file_name", "line_no"]).drop("_unbalanced")
+    folder = scratch_path(spark, "archive")
+    lines.where("line IS NOT NULL").select("line").write.text(folder)
+    table_over(spark, folder)
+    return parsed
 
 
 def merge_counts(archive: DataFrame, topic: DataFrame) -> DataFrame:
@@ -168,17 +216,44 @@ def insert_new(merged_path: str, merged: DataFrame) -> None:
     merged.write.mode("append").parquet(merged_path)
 
 
+def merged_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct records of the archived history and the topic's history, with their counts in both."""
+    lines = tables.history_lines(spark, data_dir, "line")
+    archive = history.parse_lines(lines).where(~F.col("_unbalanced"))
+    return merge_counts(archive, topic_history(spark, data_dir))
+
+
 @job
 def history_backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the archived history with the topic's history, each distinct record once."""
-    lines = tables.history_lines(spark, data_dir, "line")
-    archive = history.parse_lines(lines).where(~F.col("_unbalanced"))
-    merged = merge_counts(archive, topic_history(spark, data_dir))
+    merged = merged_history(spark, data_dir)
     path = scratch_path(spark, "merged-history")
     insert_new(path, merged)
     return spark.read.parquet(path)
 
 
+def one_per_minute(merged: DataFrame, locations: DataFrame) -> DataFrame:
+    """One record per registered place and minute of a merged history (see ``merge_counts``).
+
+    The record with the most measurements stands, then the first by their
+    values. It is chosen in the same partial aggregation that counts the
+    records and tells their sources, so a busy place sends little.
+    """
+    placed = resolve(merged.where("CreationTime IS NOT NULL"), locations, how="inner")
+    present = sum(F.when(usable(name), 1).otherwise(0) for name in MEASURES)
+    order = F.struct(-present, *(part for name in MEASURES for part in (F.col(name).isNull(), F.col(name))))
+    return placed.groupBy("location_id", "CreationTime").agg(
+        F.min_by(F.struct(*MEASURES), order).alias("best"), F.count(F.lit(1)).alias("records"),
+        F.bool_or(F.col("n_archive") > 0).alias("in_archive"), F.bool_or(F.col("n_topic") > 0).alias("in_topic"),
+    ).select("location_id", "CreationTime", "best.*", "records", "in_archive", "in_topic")
+
+
+@job
+def build_clean_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one history to analyse: both sources merged, names resolved, one record per place and minute."""
+    return write_table(one_per_minute(merged_history(spark, data_dir), tables.locations(spark, data_dir)), "clean-history")
+
+
 @job
 def sink_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish decoded observations as unkeyed JSON messages to a topic folder; read them back."""

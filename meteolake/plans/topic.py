@@ -17,6 +17,7 @@ from meteolake.functions.decode import (
     with_decoded,
     wrapped,
 )
+from meteolake.operators import recovery
 from meteolake.operators.joins import write_checked, write_table
 from meteolake.plans.common import job, usable
 from meteolake.schema import FIELDS
@@ -73,15 +74,15 @@ def dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_copies(tables.messages(spark, data_dir, "partition", "offset", "timestamp", "value"))
 
 
-def classify(records: DataFrame) -> DataFrame:
-    """Decoded records with ``status`` ('ok' or 'quarantined') and one ``reason``.
+def classify(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Decoded records with ``status`` ('ok' or 'quarantined') and one ``reason``, and the columns to ``keep``.
 
     Reasons, first applying wins: null_value, invalid_utf8, not_json_object,
     missing_fields (a NULL field, or a blank city; NaN counts as present).
     """
     raw_ok = F.is_valid_utf8(F.col("value").cast("string"))
     staged = records.withColumn("_utf8", raw_ok)
-    decoded = with_decoded(staged, "value", ["partition", "offset", "value", "_utf8"], flags=True)
+    decoded = with_decoded(staged, "value", ["partition", "offset", "value", *keep, "_utf8"], flags=True)
     missing_any = is_blank(F.col("CityName"))
     for name in FIELDS[1:]:
         missing_any = missing_any | F.col(name).isNull()
@@ -92,7 +93,7 @@ def classify(records: DataFrame) -> DataFrame:
         .when(missing_any, F.lit("missing_fields"))
     )
     return decoded.select(
-        "partition", "offset", "value", *FIELDS,
+        "partition", "offset", "value", *keep, *FIELDS,
         F.when(reason.isNull(), F.lit("ok")).otherwise(F.lit("quarantined")).alias("status"),
         reason.alias("reason"),
     )
@@ -124,6 +125,25 @@ def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(root).select("partition", "offset", "status", "reason")
 
 
+@job
+def recover_quarantined_messages(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Return quarantined messages that can still be read to the clean table; report what was repaired.
+
+    The clean table lies under ``root``. Running again with the same one
+    appends only what it lacks.
+    """
+    root = root or scratch_path(spark, "recovered")
+    records = tables.messages(spark, data_dir, "partition", "offset", "timestamp", "value")
+    checked = write_table(classify(records, keep=("timestamp",)), "classified")
+    clean, held = f"{root}/clean", checked.where("status = 'quarantined'")
+    fixed = write_table(recovery.repaired(held), "repaired")
+    recovery.append_new(checked.where("status = 'ok'").select("partition", "offset", *FIELDS)
+                        .unionByName(fixed.drop("time_from_broker")), clean)
+    held.select("partition", "offset", "timestamp", "value", "reason").join(
+        fixed, ["partition", "offset"], "left_anti").write.mode("overwrite").parquet(scratch_path(spark, "quarantine"))
+    return fixed
+
+
 def with_missing_fields(decoded: DataFrame) -> DataFrame:
     """Add ``missing`` (NULL fields in schema order; blank city counts) and ``valid``."""
     flags = [
@@ -203,8 +223,8 @@ def time_format_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(~is_object, "no_object")
         .when(raw.isNull(), "missing")
         .when(F.col("_l")[0]["CreationTime"].isNotNull(), "epoch")
-        .when(raw.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}$"), "minute")
-        .when(raw.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"), "seconds")
+        .when(raw.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}\z"), "minute")
+        .when(raw.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"), "seconds")
         .otherwise("other")
     )
     counts = staged.groupBy(form.alias("form")).agg(F.count(F.lit(1)).alias("messages"))

@@ -1,7 +1,7 @@
 """Small file-system queries through the session's Hadoop configuration.
 
-They work on any Hadoop-compatible path (local, HDFS, object stores) and
-only read listings; nothing here deletes or moves files.
+They work on any Hadoop-compatible path (local, HDFS, object stores);
+nothing here deletes or moves files.
 """
 
 from __future__ import annotations
@@ -21,6 +21,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a folder."""
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
+def make_dir(spark: SparkSession, path: str) -> None:
+    """Create a folder and those above it, if missing."""
+    fs, p = _fs(spark, path)
+    fs.mkdirs(p)
+
+
 def child_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders directly inside ``path`` (empty if it does not exist)."""
     fs, p = _fs(spark, path)

@@ -6,6 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meteolake.sources import fs
+
 
 def spread(df: DataFrame) -> DataFrame:
     """Spread a table held in fewer input splits than the session has cores.
@@ -33,6 +35,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *columns: str, par
     return spread(df) if parse else df
 
 
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One landed table as a stream of its files, spread over the cores; files landed later follow."""
+    path = os.path.join(data_dir, f"{name}.parquet")
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    if not fs.is_dir(spark, path):
+        reader, path = reader.option("pathGlobFilter", f"{name}.parquet"), data_dir
+    return reader.parquet(path).repartition(spark.sparkContext.defaultParallelism)
+
+
 def messages(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Topic records (key, value, topic, partition, offset, timestamp, timestampType)."""
     return read_table(spark, data_dir, "messages", *columns, parse=True)

@@ -111,48 +111,45 @@ def start_quarantine(classified: DataFrame, clean: str, quarantine: str, checkpo
     return [clean_q, held_q]
 
 
-def resend_key() -> F.Column:
-    """Key of byte-identical copies: the SHA-256 of the value; NULL values never match."""
-    position = F.concat_ws(":", F.lit("null"), F.col("partition").cast("string"), F.col("offset").cast("string"))
-    return F.when(F.col("value").isNull(), position).otherwise(F.sha2(F.col("value"), 256))
-
-
 KEPT_SCHEMA = T.StructType(
     [T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType())]
 )
-SEEN_SCHEMA = T.StructType([T.StructField("_k", T.StringType()), T.StructField("last_seen", T.TimestampType())])
+# What is remembered: the newest time of each value's digest, and of each partition.
+SEEN_SCHEMA = T.StructType([T.StructField("digest", T.StringType()), T.StructField("partition", T.IntegerType()),
+                            T.StructField("last_seen", T.TimestampType())])
 
 
-def first_copies_batch(batch: DataFrame, seen: DataFrame, horizon_seconds: int) -> tuple[DataFrame, DataFrame]:
+def first_copies_batch(batch: DataFrame, seen: DataFrame, horizon_seconds: int,
+                       partitions: int | None = None) -> tuple[DataFrame, DataFrame]:
     """(kept records, new seen-state) for one micro-batch of topic records.
 
     Within the batch the first copy of each value, by (timestamp, partition,
-    offset), is a candidate; it is kept unless the value was seen in an
-    earlier batch within the horizon. The state keeps, per value, the newest
-    broker time seen, and only values seen within the horizon of the newest
-    time overall, so it stays bounded by the horizon.
+    offset), is a candidate; it is kept unless the state has the value. NULL
+    values are never copies. A value is remembered for as long as the slowest
+    partition can still bring a copy from within the horizon. With the number of
+    ``partitions`` given, nothing is forgotten before all of them have been read.
     """
-    keyed = batch.select("partition", "offset", "timestamp", resend_key().alias("_k"))
-    firsts = keyed.groupBy("_k").agg(
+    records = batch.select("partition", "offset", "timestamp", F.sha2("value", 256).alias("digest"))
+    firsts = records.where("digest IS NOT NULL").groupBy("digest").agg(
         F.min_by(F.struct("partition", "offset"), F.struct("timestamp", "partition", "offset")).alias("f"),
         F.max("timestamp").alias("last_seen"),
     )
-    kept = firsts.join(seen, "_k", "left_anti").select("f.partition", "f.offset")
-    merged = seen.unionByName(firsts.select("_k", "last_seen")).groupBy("_k").agg(
-        F.max("last_seen").alias("last_seen")
-    )
-    # The newest broker time seen so far: one number from a partial aggregate.
-    now = merged.agg(F.max("last_seen")).first()[0]
-    if now is None:
+    kept = (firsts.join(seen.where("digest IS NOT NULL"), "digest", "left_anti").select("f.partition", "f.offset")
+            .unionByName(records.where("digest IS NULL").select("partition", "offset")))
+    read = records.select("partition", F.col("timestamp").alias("last_seen"))
+    merged = (seen.unionByName(firsts.select("digest", "last_seen"), allowMissingColumns=True)
+              .unionByName(read, allowMissingColumns=True)
+              .groupBy("digest", "partition").agg(F.max("last_seen").alias("last_seen")))
+    # One row from a partial aggregate: how far the slowest partition has come.
+    slowest, n = merged.where("digest IS NULL").agg(F.min("last_seen"), F.count("*")).first()
+    if slowest is None or n < (partitions or 0):
         return kept, merged
-    fresh = merged.where(
-        F.col("last_seen") >= F.lit(now).cast("timestamp") - F.expr(f"INTERVAL {int(horizon_seconds)} SECONDS")
-    )
-    return kept, fresh
+    needed = F.lit(slowest) - F.expr(f"INTERVAL {int(horizon_seconds)} SECONDS")
+    return kept, merged.where(F.col("digest").isNull() | (F.col("last_seen") >= needed))
 
 
 def drop_resends(stream_records: DataFrame, out_root: str, state_root: str, checkpoint: str,
-                 horizon_seconds: int = 600, trigger: dict | None = None) -> StreamingQuery:
+                 horizon_seconds: int = 600, trigger: dict | None = None, partitions: int | None = None) -> StreamingQuery:
     """Stream that drops re-sent copies arriving within the horizon of an earlier copy.
 
     Each micro-batch writes its kept records and the new state as snapshots
@@ -164,7 +161,7 @@ def drop_resends(stream_records: DataFrame, out_root: str, state_root: str, chec
         spark = batch.sparkSession
         prev = snapshots.newest_snapshot(spark, state_root, before=batch_id)
         seen = spark.read.schema(SEEN_SCHEMA).parquet(prev) if prev else spark.createDataFrame([], SEEN_SCHEMA)
-        kept, state = first_copies_batch(batch, seen, horizon_seconds)
+        kept, state = first_copies_batch(batch, seen, horizon_seconds, partitions)
         snapshots.write_snapshot(state, state_root, batch_id)
         snapshots.write_snapshot(kept, out_root, batch_id)
 
@@ -176,17 +173,24 @@ def drop_resends(stream_records: DataFrame, out_root: str, state_root: str, chec
     )
 
 
+# How far a producer's clock may run ahead of the broker's.
+AHEAD = "1 HOUR"
+
+
 def hourly_stats_stream(stream_records: DataFrame, locations: DataFrame, lateness: str = "2 hours") -> DataFrame:
     """Hourly per-place statistics that close once the watermark passes the hour.
 
     Readings whose observation time is older than the watermark (the newest
     time seen minus ``lateness``) are dropped; Spark judges a reading
     against the watermark of the micro-batch before its own, so an hour that
-    was already written never receives another reading. Names are matched to the
+    was already written never receives another reading. A reading that claims a
+    time more than ``AHEAD`` after its message's broker time is left out: it
+    would carry the watermark with it, past all others. Names are matched to the
     registry with the same JVM-side key as batch jobs; the static registry
     side is counted once and broadcast when small.
     """
-    decoded = with_decoded(stream_records, "value").where(F.col("CreationTime").isNotNull())
+    decoded = with_decoded(stream_records, "value", ["timestamp"]).where(
+        F.col("CreationTime") <= F.col("timestamp") + F.expr(f"INTERVAL {AHEAD}"))
     keyed = decoded.withColumn("_name_key", name_key(F.col("CityName")))
     registry = registry_by_name(locations).select("_name_key", "location_id")
     readings = lookup_join(keyed, registry, "_name_key", "inner")

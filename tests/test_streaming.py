@@ -177,6 +177,27 @@ def test_replay_starts_at_given_offsets(spark, topic, scratch):
         jobs.start_file_sink(spark, decoded, out, os.path.join(scratch, "c2"))
 
 
+def test_resends_on_a_slow_partition(spark):
+    import datetime as dt
+
+    t0 = dt.datetime(2026, 3, 1, 10)
+    # Made-up batches of (partition, minute, value); partition 1 lags, and a copy on it arrives after later ones elsewhere.
+    batches = [[(0, 0, "a"), (0, 5, "b"), (1, 0, "c")], [(0, 90, "d"), (0, 91, None), (0, 91, None)],
+               [(1, 4, "a"), (1, 5, "b"), (1, 9, "c"), (1, 95, "e")], [(0, 100, "a"), (1, 100, "d"), (2, 1, "e"), (0, 130, "f"), (1, 130, "g")]]
+    seen, kept, sizes, offset = spark.createDataFrame([], jobs.SEEN_SCHEMA), [], [], 0
+    for rows in batches:
+        records = [(p, offset + i, t0 + dt.timedelta(minutes=m), None if v is None else v.encode()) for i, (p, m, v) in enumerate(rows)]
+        batch = spark.createDataFrame(records, "partition int, offset long, timestamp timestamp, value binary")
+        new, state = jobs.first_copies_batch(batch, seen, 600)
+        kept += [rows[r.offset - offset] for r in new.collect()]
+        seen = spark.createDataFrame(state.collect(), jobs.SEEN_SCHEMA)
+        sizes.append({r.digest for r in seen.collect()})
+        offset += len(rows)
+    assert sorted(kept, key=repr) == sorted([(0, 0, "a"), (0, 5, "b"), (1, 0, "c"), (0, 90, "d"), (0, 91, None), (0, 91, None), (1, 95, "e"),
+                                             (0, 100, "a"), (0, 130, "f"), (1, 130, "g")], key=repr)
+    assert len(sizes[1]) == 5 and len(sizes[2]) == 3  # what no partition can repeat any more is forgotten
+
+
 def test_hourly_stream_drops_late_readings(spark, scratch):
     import datetime as dt
 
@@ -194,6 +215,7 @@ def test_hourly_stream_drops_late_readings(spark, scratch):
         [t0.replace(hour=10, minute=m) for m in (0, 20, 50)],
         [t0.replace(hour=13, minute=30)],
         [t0.replace(hour=7), t0.replace(hour=16)],
+        [t0.replace(hour=17)],
     ]
     offset = 0
     for times in batches:
@@ -202,6 +224,8 @@ def test_hourly_stream_drops_late_readings(spark, scratch):
         for ct in times:
             rows.append(("Aville", 10.0, 50.0, 0.0, 1.0, 90.0, ct, offset, ct))
             offset += 1
+        # A reading from a clock far ahead, which must not end the hours after it.
+        rows.append(("Aville", 10.0, 50.0, 0.0, 1.0, 90.0, t0.replace(year=2200), offset, times[-1]))
         df = spark.createDataFrame(rows, "CityName STRING, Temperature DOUBLE, Humidity DOUBLE, RainIntensity DOUBLE, "
                                          "WindSpeed DOUBLE, WindDirection DOUBLE, CreationTime TIMESTAMP, "
                                          "offset BIGINT, timestamp TIMESTAMP")
@@ -211,7 +235,7 @@ def test_hourly_stream_drops_late_readings(spark, scratch):
     stats = jobs.hourly_stats_stream(read_stream(spark, files(src, max_files=1)), registry, lateness="2 hours")
     run(jobs.start_file_sink(spark, stats, out, os.path.join(scratch, "ck")))
     got = {(r.window_start.hour, r.readings) for r in spark.read.parquet(out).collect()}
-    assert (10, 3) in got
+    assert {(10, 3), (13, 1)} <= got
     assert all(h != 7 for h, _ in got)
 
 
