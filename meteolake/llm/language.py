@@ -9,7 +9,6 @@ go to every worker, which remembers the scores of the tokens it has met.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 from itertools import count
 from typing import Any
@@ -18,32 +17,32 @@ from uuid import uuid4
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteolake.llm.common import slices, table
+from meteolake.llm.workers import kept
 
-#: Labelled documents read per language, about; chosen by a hash of the text.
+#: Labelled documents read per language, about.
 SAMPLE = 400
 MAX_WORDS = 100_000
 MAX_GRAMS = 40_000
 LONGEST = 4
 UNKNOWN = "und"
-LETTERS = re.compile(r"[^\W\d_]+")
+LETTERS = regex.compile(r"\p{L}+")
 #: Tokens remembered, and numbers held for them, which grow with the languages.
-CACHED_TOKENS = 500_000
-CACHED_NUMBERS = 10_000_000
+CACHED_TOKENS = 300_000
+CACHED_NUMBERS = 6_000_000
 #: Least mean certainty of a document that the filter keeps.
 LEAST_SCORE = 0.35
 
 
 def sample(labelled: DataFrame, most: int) -> DataFrame:
-    """About ``most`` documents of each language, without moving any text."""
+    """About ``most`` documents of each language, drawn row by row, so that a language of many copies has its share too."""
     counts = labelled.groupBy("lang").count().collect()
-    shares = F.create_map(*(F.lit(x) for r in counts for x in (r["lang"], min(1.0, most / r["count"]))))
-    draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
-    return labelled.where(draw < F.element_at(shares, F.col("lang")))
+    return labelled.sampleBy("lang", {row["lang"]: min(1.0, most / row["count"]) for row in counts}, seed=1)
 
 
 def fit(labelled: DataFrame, most: int = SAMPLE) -> dict[str, Any]:
@@ -64,20 +63,18 @@ def fit(labelled: DataFrame, most: int = SAMPLE) -> dict[str, Any]:
     )).alias("term")).groupBy("lang", "term").agg(F.sum("n").alias("n")) for size in range(1, LONGEST + 1)]
     totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
     languages = sorted(row["lang"] for row in totals.collect())
-    tables = []
+    terms, logs = [], [np.zeros((1, len(languages)), np.float32)]
     for counts, most_terms in [(words.where("n > 1"), MAX_WORDS), *((g, MAX_GRAMS) for g in grams)]:
         top = (counts.join(F.broadcast(totals), "lang").groupBy("term").agg(F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by"),
                                           F.max(F.col("n") / F.col("total")).alias("share"))
                .orderBy(F.desc("share"), "term").limit(most_terms).collect())
         seen = np.array([[row["by"].get(lang, 0) for lang in languages] for row in top], np.float64)
         seen = seen.reshape(len(top), len(languages))
-        logs = np.log((seen + 0.1) / (seen.sum(axis=0) + 0.1 * max(1, len(top))))
-        tables.append({row["term"]: logs[i] for i, row in enumerate(top)})
+        logs.append(np.log((seen + 0.1) / (seen.sum(axis=0) + 0.1 * max(1, len(top)))).astype(np.float32))
+        terms.append([row["term"] for row in top])
     words.unpersist()
-    return {"languages": languages, "words": tables[0], "grams": tables[1:]}
-
-
-_readers: dict[str, Reader] = {}
+    # One matrix for all terms; its first row stands for a word of which nothing is known.
+    return {"languages": languages, "terms": terms, "logs": np.concatenate(logs)}
 
 
 class Reader:
@@ -88,11 +85,9 @@ class Reader:
 
     def __init__(self, model: dict[str, Any]) -> None:
         self.languages = model["languages"]
-        # Log frequencies of all known terms; the first row stands for a word of which nothing is known.
-        self.logs = np.array([np.zeros(len(self.languages)), *(
-            logs for terms in (model["words"], *model["grams"]) for logs in terms.values())])
-        numbers = count(1)
-        self.words, *self.grams = (dict(zip(terms, numbers)) for terms in (model["words"], *model["grams"]))
+        self.logs = model["logs"]
+        starts = np.cumsum([1, *map(len, model["terms"])]).tolist()
+        self.words, *self.grams = (dict(zip(terms, count(start))) for start, terms in zip(starts, model["terms"], strict=False))
         self.places: dict[str, int] = {}
         # Per token: log frequencies and certainties per language, summed over its words, and their number.
         self.rows = np.zeros((0, 2 * len(self.languages) + 1))
@@ -155,10 +150,7 @@ class Reader:
 
 def reader(shared: Broadcast, name: str) -> Reader:
     """The worker's reader of a named model, kept from task to task with the tokens it has met."""
-    if name not in _readers:
-        _readers.clear()
-        _readers[name] = Reader(shared.value)
-    return _readers[name]
+    return kept(name, lambda: Reader(shared.value))
 
 
 def predicted(docs: DataFrame, model: dict[str, Any]) -> DataFrame:

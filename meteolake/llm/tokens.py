@@ -13,15 +13,15 @@ from collections.abc import Iterable
 
 import numpy as np
 
+from meteolake.llm.workers import kept
+
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
-#: Words kept per worker process; about 250 MB. A full cache starts afresh.
-CACHED_WORDS = 1_200_000
+#: Words kept per worker process; about 100 MB. A full cache starts afresh.
+CACHED_WORDS = 400_000
 #: New words encoded in one call.
 TOGETHER = 2_000
 ENDS = ".,!?:;|"
 
-_coders: dict[str, WordCoder] = {}
-
 
 def split_words(text: str) -> list[str]:
     """The words of a text. str.split is faster, but also parts at four separators that are no white space here."""
@@ -94,9 +94,7 @@ class WordCoder:
 
 def coder(path: str) -> WordCoder:
     """The worker's coder for a tokenizer file, loaded once."""
-    if path not in _coders:
-        _coders[path] = WordCoder(path)
-    return _coders[path]
+    return kept(path, lambda: WordCoder(path))
 
 
 def tokenizer_file(name: str = "word_bpe_49k.json", folder: str | None = None) -> str:

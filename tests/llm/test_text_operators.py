@@ -207,6 +207,15 @@ def test_language_on_held_out_documents(spark, sf001, odd):
     assert {(r.lang_pred, r.score) for r in unknown} == {("und", 0.0)}
 
 
+def test_language_made_of_copies_and_texts_without_letters(spark):
+    french = "un texte que beaucoup de pages ont en commun"
+    for i in range(3):
+        rows = [(f"{french} {i}", "fr")] * 2000 + [(f"an english text with number {n}", "en") for n in range(50)]
+        model = language.fit(spark.createDataFrame(rows, "text string, lang string").repartition(4))
+        texts = spark.createDataFrame([(1, french), (2, "½ ² ⅷ 12 _")], "doc_id long, text string")
+        assert [r.lang_pred for r in language.predicted(texts, model).orderBy("doc_id").collect()] == ["fr", "und"]
+
+
 def test_every_labelled_language_is_learned(spark):
     # Made-up languages, each with words of its own two letters.
     codes = [a + b for a in "abcdefghijk" for b in "lmnopqrstuv"]
