@@ -11,6 +11,7 @@ place is ever compared with all others but a few remote ones.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,60 +24,72 @@ AXES = ["x", "y", "z"]
 WIDER = 4
 
 
-def on_unit_sphere(places: DataFrame) -> DataFrame:
-    """location_id with the place's point on the unit sphere."""
+def on_unit_sphere(places: DataFrame, *keep: str) -> DataFrame:
+    """location_id (and columns to ``keep``) with the place's point on the unit sphere."""
     lat, lon = F.radians("latitude"), F.radians("longitude")
-    return places.select("location_id", (F.cos(lat) * F.cos(lon)).alias("x"), (F.cos(lat) * F.sin(lon)).alias("y"),
+    return places.select(*keep, "location_id", (F.cos(lat) * F.cos(lon)).alias("x"), (F.cos(lat) * F.sin(lon)).alias("y"),
                          F.sin(lat).alias("z"))
 
 
-def metres(a: str, b: str) -> Column:
-    """Distance along the sphere between two points given as structs, in whole metres."""
+def distance(a: str, b: str) -> Column:
+    """Metres along the sphere between two points given as structs."""
     chord = F.sqrt(sum((F.col(f"{a}.{axis}") - F.col(f"{b}.{axis}")) ** 2 for axis in AXES))
-    return F.round(2 * EARTH_RADIUS_M * F.asin(F.least(chord / 2, F.lit(1.0)))).cast("long")
+    return 2 * EARTH_RADIUS_M * F.asin(F.least(chord / 2, F.lit(1.0)))
 
 
 def nearest_places(places: DataFrame, k: int = 5) -> DataFrame:
-    """The ``k`` nearest other places of each place, as location_id, neighbour and metres.
+    """The ``k`` nearest other places of each place, as location_id, neighbour, distance and metres.
 
     ``places`` has location_id (unique), latitude and longitude in degrees.
     Distances are compared in whole metres; equal ones go by lower id. With
     fewer than ``k`` other places, all of them are neighbours.
     """
     points = write_table(on_unit_sphere(places), "points")
-    # Of places at one and the same point, only the first few can be anyone's neighbours.
-    first = Window.partitionBy(*AXES).orderBy("location_id")
+    return nearest(points, points, k, others_only=True)
+
+
+def nearest(asking: DataFrame, points: DataFrame, k: int, group: list[str] | None = None, others_only: bool = False) -> DataFrame:
+    """The ``k`` of ``points`` nearest to each of ``asking``, both with location_id and x, y, z.
+
+    With ``group`` columns, only points of the same group count, for example of
+    the same day. With ``others_only``, a place is not its own neighbour.
+    """
+    group = group or []
+    # Of points at one and the same spot, only the first few can be anyone's neighbours.
+    first = Window.partitionBy(*group, *AXES).orderBy("location_id")
     targets = write_table(points.withColumn("_n", F.row_number().over(first)).where(F.col("_n") <= k + 1).drop("_n"), "targets")
-    edge = math.sqrt(8 * math.pi / max(1, targets.count()))  # some two places a cube, were they spread evenly
-    waiting, found = points, []
+    groups = targets.select(*group).distinct().count() if group else 1
+    edge = math.sqrt(8 * math.pi * max(1, groups) / max(1, targets.count()))  # some two a cube, were they spread evenly
+    key, waiting, found = [*group, "location_id"], asking, []
     while True:
         everywhere = edge >= 2
         reach = 2 * EARTH_RADIUS_M * math.asin(min(1.0, edge / 2))
-        best = write_table(nearest_in_reach(waiting, targets, edge, k), "neighbours")
-        settled = best.groupBy("location_id").agg(F.count("*").alias("n"), F.max("metres").alias("far")).where(
+        best = write_table(nearest_in_reach(waiting, targets, edge, k, group, others_only), "neighbours")
+        settled = best.groupBy(*key).agg(F.count("*").alias("n"), F.max("metres").alias("far")).where(
             F.lit(everywhere) | ((F.col("n") == k) & (F.col("far") + 1 < reach)))
-        found.append(best.join(settled, "location_id", "left_semi"))
+        found.append(best.join(settled, key, "left_semi"))
         if everywhere:
             break
-        waiting = write_table(waiting.join(settled, "location_id", "left_anti"), "waiting")
+        waiting = write_table(waiting.join(settled, key, "left_anti"), "waiting")
         if waiting.isEmpty():
             break
         edge *= WIDER
-    result = found[0]
-    for part in found[1:]:
-        result = result.unionByName(part)
-    return result
+    return reduce(DataFrame.unionByName, found)
 
 
-def nearest_in_reach(waiting: DataFrame, targets: DataFrame, edge: float, k: int) -> DataFrame:
+def nearest_in_reach(waiting: DataFrame, targets: DataFrame, edge: float, k: int, group: list[str],
+                     others_only: bool) -> DataFrame:
     """The ``k`` nearest targets of each waiting place among those in its own cube and the cubes around it."""
     own = [F.floor(F.col(axis) / edge).alias(f"_{axis}") for axis in AXES]
-    cells = targets.select(F.col("location_id").alias("neighbour"), F.struct(*AXES).alias("there"), *own)
-    asking = waiting.select("location_id", F.struct(*AXES).alias("here"), *own)
+    cells = targets.select(*group, F.col("location_id").alias("neighbour"), F.struct(*AXES).alias("there"), *own)
+    asking = waiting.select(*group, "location_id", F.struct(*AXES).alias("here"), *own)
     for axis in AXES:
         around = F.explode(F.array(*(F.col(f"_{axis}") + step for step in (-1, 0, 1))))
         asking = asking.withColumn(f"_{axis}", around)
-    pairs = asking.join(cells, [f"_{axis}" for axis in AXES]).where("location_id <> neighbour").select(
-        "location_id", "neighbour", metres("here", "there").alias("metres"))
-    nearest = Window.partitionBy("location_id").orderBy("metres", "neighbour")
-    return pairs.withColumn("_n", F.row_number().over(nearest)).where(F.col("_n") <= k).drop("_n")
+    pairs = asking.join(cells, [*group, *(f"_{axis}" for axis in AXES)])
+    if others_only:
+        pairs = pairs.where("location_id <> neighbour")
+    pairs = pairs.select(*group, "location_id", "neighbour", distance("here", "there").alias("distance")).withColumn(
+        "metres", F.round("distance").cast("long"))
+    order = Window.partitionBy(*group, "location_id").orderBy("metres", "neighbour")
+    return pairs.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= k).drop("_n")

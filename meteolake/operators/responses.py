@@ -91,13 +91,14 @@ def judged_polls(responses: DataFrame, locations: DataFrame) -> DataFrame:
         "CityName",
         *[name for _, name in RESPONSE_PATHS],
         F.date_trunc("minute", "received_at").alias("CreationTime"),
+        "received_at",
         reason.alias("reason"),
     )
 
 
 def collect_observations(responses: DataFrame, locations: DataFrame) -> DataFrame:
     """Valid, labelled, minute-stamped observations: one per distinct valid poll."""
-    accepted = judged_polls(responses, locations).where("reason IS NULL").drop("location", "reason")
+    accepted = judged_polls(responses, locations).where("reason IS NULL").drop("location", "received_at", "reason")
     return distinct_responses(accepted)
 
 

@@ -22,13 +22,14 @@ from meteolake.functions.encode import message_value, unkeyed
 from meteolake.operators import views
 from meteolake.operators.joins import write_table
 from meteolake.operators.registry import resolve
+from meteolake.operators.responses import judged_polls
 from meteolake.plans.common import decoded_topic, job, usable
 from meteolake.plans.serving import latest_rows, topic_history
 from meteolake.plans.topic import classify
 from meteolake.schema import FIELDS, MEASURES
 from meteolake.sources import fs, history, tables
 from meteolake.sources.topic import files, read_stream
-from meteolake.streaming import compaction, jobs, monitor, snapshots
+from meteolake.streaming import compaction, jobs, lost_polls, monitor, snapshots
 from meteolake.streaming.ingest import await_all, start_ingest
 
 
@@ -143,6 +144,16 @@ def stream_dedup_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.read_batches(spark, out, jobs.KEPT_SCHEMA)
 
 
+@job
+def stream_lost_polls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts for polls whose observation did not reach the topic within ten minutes."""
+    out, state = scratch_path(spark, "lost-polls"), scratch_path(spark, "lost-polls-state")
+    judged = judged_polls(tables.stream_table(spark, data_dir, "responses"), tables.locations(spark, data_dir))
+    both = lost_polls.events(judged, tables.stream_table(spark, data_dir, "tracked_messages"))
+    _run(snapshots.fold(both, out, state, scratch_path(spark, "lost-polls-ckpt"), lost_polls.STATE, lost_polls.lost_polls_batch))
+    return snapshots.read_batches(spark, out, lost_polls.ALERT)
+
+
 @job
 def stream_hourly_stats_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly per-place statistics, each hour written once the watermark closes it."""

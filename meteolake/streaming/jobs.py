@@ -150,27 +150,9 @@ def first_copies_batch(batch: DataFrame, seen: DataFrame, horizon_seconds: int,
 
 def drop_resends(stream_records: DataFrame, out_root: str, state_root: str, checkpoint: str,
                  horizon_seconds: int = 600, trigger: dict | None = None, partitions: int | None = None) -> StreamingQuery:
-    """Stream that drops re-sent copies arriving within the horizon of an earlier copy.
-
-    Each micro-batch writes its kept records and the new state as snapshots
-    under its batch id, built only from the state of the batch before, so a
-    replayed batch produces the same output again.
-    """
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        prev = snapshots.newest_snapshot(spark, state_root, before=batch_id)
-        seen = spark.read.schema(SEEN_SCHEMA).parquet(prev) if prev else spark.createDataFrame([], SEEN_SCHEMA)
-        kept, state = first_copies_batch(batch, seen, horizon_seconds, partitions)
-        snapshots.write_snapshot(state, state_root, batch_id)
-        snapshots.write_snapshot(kept, out_root, batch_id)
-
-    return (
-        stream_records.writeStream.foreachBatch(apply)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
+    """Stream that drops re-sent copies arriving within the horizon of an earlier copy."""
+    return snapshots.fold(stream_records, out_root, state_root, checkpoint, SEEN_SCHEMA,
+                          lambda batch, seen: first_copies_batch(batch, seen, horizon_seconds, partitions), trigger)
 
 
 # How far a producer's clock may run ahead of the broker's.

@@ -72,6 +72,30 @@ def read_snapshot(spark: SparkSession, root: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def fold(stream: DataFrame, out_root: str, state_root: str, checkpoint: str, state_schema,
+         step: Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]], trigger: dict | None = None) -> StreamingQuery:
+    """Write ``step(batch, state)``, a result and the next state, per micro-batch.
+
+    Both are snapshots under the batch id, built only from the state of the batch
+    before, so a replayed batch produces the same output again.
+    """
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        previous = newest_snapshot(spark, state_root, before=batch_id)
+        state = spark.read.schema(state_schema).parquet(previous) if previous else spark.createDataFrame([], state_schema)
+        result, following = step(batch, state)
+        write_snapshot(following, state_root, batch_id)
+        write_snapshot(result, out_root, batch_id)
+
+    return (
+        stream.writeStream.foreachBatch(apply)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    )
+
+
 def maintain(stream: DataFrame, root: str, checkpoint: str, schema,
              merge: Callable[[DataFrame, DataFrame], DataFrame],
              trigger: dict | None = None) -> StreamingQuery:
