@@ -65,11 +65,15 @@ class Parser(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Node("", "", False)
         self.stack = [self.root]
+        self.open: Counter[str] = Counter()  # so that deep nesting costs no search for what is not there
 
     def close_open(self, tags: set[str], scope: set[str]) -> None:
         """Close the innermost open element of ``tags``, if it lies within ``scope``."""
+        if not any(self.open[tag] for tag in tags):
+            return
         for i in range(len(self.stack) - 1, 0, -1):
             if self.stack[i].tag in tags:
+                self.open.subtract(node.tag for node in self.stack[i:])
                 del self.stack[i:]
                 return
             if self.stack[i].tag in scope:
@@ -91,6 +95,7 @@ class Parser(HTMLParser):
         self.stack[-1].children.append(node)
         if tag not in VOID:
             self.stack.append(node)
+            self.open[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # a slash does not close an element in HTML
@@ -110,11 +115,11 @@ def parsed(html: str | None) -> Node:
     return parser.root
 
 
-def blocks(root: Node) -> list[tuple[str, bool, str]]:
-    """Path, whether inside an article, and text of each block outside page furniture, in page order."""
-    found: list[tuple[str, bool, tuple[int, ...], str]] = []
+def blocks(root: Node) -> list[tuple[int, bool, str]]:
+    """Hash of the path, whether inside an article, and text of each block outside page furniture, in page order."""
+    found: list[tuple[int, bool, tuple[int, ...], str]] = []
     text: list[str] = []
-    place: tuple[str, bool, tuple[int, ...]] = ("", False, ())
+    place: tuple[int, bool, tuple[int, ...]] = (0, False, ())
     numbers = count()
 
     def end() -> None:
@@ -123,7 +128,7 @@ def blocks(root: Node) -> list[tuple[str, bool, str]]:
         text.clear()
 
     # With each node: its path, whether it is inside an article, and the elements around it that are named as furniture.
-    todo: list[tuple[Node | str | None, str, bool, tuple[int, ...]]] = [(root, "", False, ())]
+    todo: list[tuple[Node | str | None, int, bool, tuple[int, ...]]] = [(root, 0, False, ())]
     while todo:  # not by recursion: broken pages nest thousands deep
         node, path, inside, named = todo.pop()
         if node is None:
@@ -136,7 +141,7 @@ def blocks(root: Node) -> list[tuple[str, bool, str]]:
             if node.tag in BLOCK or node.named:
                 end()
                 todo.append((None, path, inside, named))
-                path, inside = f"{path}/{node.key}", inside or node.tag in CONTENT
+                path, inside = xxhash.xxh64_intdigest(node.key, path), inside or node.tag in CONTENT
                 if node.named:
                     named = (*named[-9:], next(numbers))
             todo += [(child, path, inside, named) for child in reversed(node.children)]
@@ -144,7 +149,7 @@ def blocks(root: Node) -> list[tuple[str, bool, str]]:
     return [(path, inside, text) for path, inside, _, text in unnamed(found)]
 
 
-def unnamed(found: list[tuple[str, bool, tuple[int, ...], str]]) -> list[tuple[str, bool, tuple[int, ...], str]]:
+def unnamed(found: list[tuple[int, bool, tuple[int, ...], str]]) -> list[tuple[int, bool, tuple[int, ...], str]]:
     """The blocks outside elements that are named as furniture.
 
     A name alone does not discard the main part of a page: if no article
@@ -166,21 +171,27 @@ def host(url: str) -> Column:
 
 
 def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The blocks of each page: texts, hashes of their paths and of path with text, and whether inside an article."""
+    """The blocks of each page: texts, hashes of their paths and of path with text, and whether inside an article.
+
+    Near copies share the longest block of their article. Its hash stands for the
+    page where there is one, so that they count once in the host's template.
+    """
     digest = xxhash.xxh64_intdigest
     for batch in slices(batches, "html"):
-        offsets, paths, nodes, inside, texts = [0], [], [], [], []
-        for html in batch.column("html").to_pylist():
-            for path, within, text in blocks(parsed(html)):
-                key = digest(path)
-                paths.append(key >> 1)
-                nodes.append(digest(text, key) >> 1)
+        offsets, paths, nodes, inside, texts, stories = [0], [], [], [], [], []
+        for html, page in zip(batch.column("html").to_pylist(), batch.column("page").to_pylist(), strict=True):
+            found = blocks(parsed(html))
+            for path, within, text in found:
+                paths.append(path >> 1)
+                nodes.append(digest(text, path) >> 1)
                 inside.append(within)
                 texts.append(text)
             offsets.append(len(texts))
+            story = max((text for _, within, text in found if within), key=len, default=None)
+            stories.append(page if story is None else digest(story) >> 1)
         lists = [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values, kind)) for values, kind in (
             (paths, pa.int64()), (nodes, pa.int64()), (inside, pa.bool_()), (texts, pa.string()))]
-        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("page_id", "url", "host", "page")), *lists],
+        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("page_id", "url", "host")), pa.array(stories, pa.int64()), *lists],
                                          ["page_id", "url", "host", "page", "paths", "nodes", "inside", "texts"])
 
 

@@ -282,3 +282,16 @@ def test_names_alone_do_not_discard_the_main_part(spark):
 def test_template_is_removed_only_at_its_path(spark):
     site = [f"<ul><li>Sports<li>News</ul><div><h2>{'Sports' if i == 0 else f'Topic {i}'}</h2><p>Story {i}</div>" for i in range(6)]
     assert main_texts(spark, site)[:2] == ["Sports\nStory 0", "Topic 1\nStory 1"]
+
+
+def test_near_copies_keep_their_article(spark):
+    shared = "<h2>Storm over the coast</h2><p>The same long story stands on all of these pages"
+    site = [f"<div>Since 1999</div><article>{shared}<p>Edition {i}</article>" for i in range(6)]
+    site += [f"<div>Since 1999</div><article><h2>Topic {i}</h2><p>Another story, number {i}</article>" for i in range(6)]
+    texts = main_texts(spark, site)
+    assert texts[0] == "Storm over the coast\nThe same long story stands on all of these pages\nEdition 0"
+    assert texts[6] == "Topic 0\nAnother story, number 0"
+
+
+def test_deep_nesting_takes_linear_time(spark):
+    assert main_texts(spark, ["<div>" * 100_000 + "deep" + "</div>" * 100_000, "<p>" + "<b>" * 100_000 + "bold"]) == ["deep", "bold"]
