@@ -113,12 +113,14 @@ def stream_current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def upsert_current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge every resolved observation of the topic into an empty current-conditions table."""
+def upsert_current_conditions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Merge every resolved observation of the topic into the current-conditions table under ``root``."""
     resolved = resolve(decoded_topic(spark, data_dir), tables.locations(spark, data_dir), how="inner")
     rows = resolved.select("location_id", "city_name", *MEASURES, "CreationTime")
-    empty = spark.createDataFrame([], jobs.CURRENT_SCHEMA)
-    return jobs.upsert_current(empty, rows)
+    root = root or scratch_path(spark, "current")
+    current = snapshots.read_snapshot(spark, root, jobs.CURRENT_SCHEMA)
+    snapshots.write_snapshot(jobs.upsert_current(current, rows), root, len(fs.child_dirs(spark, root)))
+    return snapshots.read_snapshot(spark, root, jobs.CURRENT_SCHEMA)
 
 
 @job
@@ -126,7 +128,9 @@ def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream ingest routing unusable records to quarantine; report each record's verdict."""
     clean, held = scratch_path(spark, "clean"), scratch_path(spark, "quarantine")
     classified = classify(read_stream(spark, topic_transport(data_dir)))
-    _run(jobs.start_quarantine(classified, clean, held, scratch_path(spark, "quarantine-ckpt")))
+    folder = scratch_path(spark, "history")
+    _run(jobs.start_quarantine(classified, clean, held, scratch_path(spark, "quarantine-ckpt"), history=folder))
+    table_over(spark, folder)
     ok = spark.read.parquet(clean).select(
         "partition", "offset", F.lit("ok").alias("status"), F.lit(None).cast("string").alias("reason")
     )

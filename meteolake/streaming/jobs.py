@@ -83,13 +83,17 @@ def maintain_current(stream_records: DataFrame, locations: DataFrame, root: str,
 
 
 def start_quarantine(classified: DataFrame, clean: str, quarantine: str, checkpoint: str,
-                     trigger: dict | None = None) -> list[StreamingQuery]:
-    """Two file sinks over one classified stream: clean observations and quarantine.
+                     trigger: dict | None = None, history: str | None = None) -> list[StreamingQuery]:
+    """File sinks over one classified stream: clean observations and quarantine.
 
     Each sink has its own checkpoint and commit log, so each record lands in
-    exactly one of them exactly once, across restarts.
+    exactly one of them exactly once, across restarts. With a ``history`` folder,
+    clean observations are also appended to that, as headerless text.
     """
     trigger = trigger or {"availableNow": True}
+    stored = [] if history is None else [start_file_sink(
+        classified.sparkSession, classified.where("status = 'ok'").select(*FIELDS), history,
+        os.path.join(checkpoint, "history"), "csv", trigger=trigger)]
     clean_q = (
         classified.where("status = 'ok'")
         .select("partition", "offset", *FIELDS)
@@ -108,7 +112,7 @@ def start_quarantine(classified: DataFrame, clean: str, quarantine: str, checkpo
         .trigger(**trigger)
         .start()
     )
-    return [clean_q, held_q]
+    return [clean_q, held_q, *stored]
 
 
 KEPT_SCHEMA = T.StructType(

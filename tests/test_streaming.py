@@ -155,7 +155,9 @@ def test_stream_quarantine_splits_like_the_batch_rules(spark, topic, scratch):
     for parts in ([0, 1, 2], [3, 4], [5, 6, 7]):
         land(topic, src, parts)
     classified = classify(read_stream(spark, files(src, max_files=1)))
-    run(jobs.start_quarantine(classified, clean, held, os.path.join(scratch, "ck")))
+    stored = os.path.join(scratch, "stored")
+    run(jobs.start_quarantine(classified, clean, held, os.path.join(scratch, "ck"), history=stored))
+    assert history.read_folder(spark, stored).count() == spark.read.parquet(clean).count()
     ok = {(r.partition, r.offset) for r in spark.read.parquet(clean).collect()}
     bad = {(r.partition, r.offset, r.reason) for r in spark.read.parquet(held).collect()}
     want = classify(topic).collect()
