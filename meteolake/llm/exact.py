@@ -6,9 +6,13 @@ text is the first part's hash, shifted by the length of the second, plus
 the second part's hash. A chunk's hash does not depend on where it stands,
 so all chunks of a long text are hashed in one vectorised step.
 
-Texts with equal length and fingerprint are then compared chunk by chunk.
-Each chunk is represented by its SHA-256 digest, so texts never leave the
-task that read them, whatever the number of copies.
+Length and fingerprint decide which texts are compared at all. Within such a
+group each text is compared chunk by chunk with the least and the greatest
+seen so far, as the rows stream through a partial aggregate. If the two agree
+in the end, the group is one text; if not, its fingerprints collided and only
+these rows are told apart by their chunks. A chunk is represented by its
+SHA-256 digest, so texts never leave the task that read them, whatever the
+number of copies.
 """
 
 from __future__ import annotations
@@ -28,7 +32,9 @@ BASE = 263
 PRIMES = (2_147_483_647, 2_147_483_629)
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 PROFILE = ("doc_id long, n_chars long, n_bytes long, fingerprint long, chunks array<binary>, text_sha256 string")
-SAME = ["n_bytes", "fingerprint", "chunks"]
+KEY = ["n_bytes", "fingerprint"]
+#: Groups with at least this share of all rows are looked up by broadcast, so there are at most as many.
+HOT = 1_000
 
 
 def powers(prime: int) -> np.ndarray:
@@ -83,11 +89,30 @@ def profile(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "n_chars", "n_bytes", "fingerprint", "chunks", "text_sha256", *batch.schema.names[2:]])
 
 
-def grouped(rows: DataFrame) -> DataFrame:
-    """Size and best row of each group of equal texts, from profiles with a ``row`` number."""
-    return rows.groupBy(*SAME).agg(
-        F.count("*").alias("group_size"),
-        F.min(F.struct(-F.col("n_chars"), F.col("doc_id").isNull(), "doc_id", "row")).alias("best"))
+def compared(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Size and best row of each group of equal texts, from written profiles with a ``row`` number.
+
+    The first table has the groups that length and fingerprint identify; the
+    second has those whose fingerprints collided, with their chunks.
+    """
+    measures = [F.count("*").alias("group_size"),
+                F.min(F.struct(-F.col("n_chars"), F.col("doc_id").isNull(), "doc_id", "row")).alias("best")]
+    groups = written(rows.groupBy(*KEY).agg(*measures, (F.min("chunks") == F.max("chunks")).alias("equal")), "groups")
+    collided = rows.join(groups.where("NOT equal").select(*KEY), KEY, "left_semi").groupBy(*KEY, "chunks").agg(*measures)
+    return groups.where("equal").drop("equal"), collided
+
+
+def with_groups(rows: DataFrame) -> DataFrame:
+    """``rows`` (written profiles) with the size and the best row of their groups.
+
+    Copies of a very frequent text stay in the tasks that read them; only the
+    other rows are shuffled to their groups.
+    """
+    groups, collided = compared(rows)
+    frequent = F.col("group_size") * HOT >= rows.count()
+    hot = F.broadcast(groups.where(frequent))
+    others = rows.join(hot.select(*KEY), KEY, "left_anti").join(groups.where(~frequent), KEY)
+    return rows.join(hot, KEY).unionByName(others).unionByName(rows.join(collided, [*KEY, "chunks"]))
 
 
 def exact_duplicates(docs: DataFrame) -> DataFrame:
@@ -96,21 +121,23 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     Returns a row per input row: doc_id, keep_id, group_size, kept and
     text_sha256 (of the normalised text). The row with the longest original
     text stays, then the smallest doc_id; a missing id comes last, and of
-    rows alike in both, one stays. NULL and blank texts form one group.
-    Other columns are ignored.
+    rows alike in both, one stays. NULL and blank texts form one group. An
+    empty table gives an empty result. Other columns are ignored.
     """
     rows = written(docs.select("doc_id", "text").mapInArrow(profile, PROFILE)
                    .withColumn("row", F.monotonically_increasing_id()), "fingerprints")
-    groups = grouped(rows).select(*SAME, "group_size", F.col("best.doc_id").alias("keep_id"), F.col("best.row").alias("best"))
-    return rows.join(groups, SAME).select(
-        "doc_id", "keep_id", "group_size", (F.col("row") == F.col("best")).alias("kept"), "text_sha256")
+    return with_groups(rows).select("doc_id", F.col("best.doc_id").alias("keep_id"), "group_size",
+                                    (F.col("row") == F.col("best.row")).alias("kept"), "text_sha256")
 
 
 def without_exact_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with exactly one row of each group of equal texts, all columns kept; ids may repeat or be missing."""
     docs = numbered(docs)
-    rows = docs.select("doc_id", "text", F.col("_row").alias("row")).mapInArrow(profile, f"{PROFILE}, row long")
-    return keep_rows(docs, grouped(rows).select(F.col("best.row").alias("_row")))
+    rows = written(docs.select("doc_id", "text", F.col("_row").alias("row")).mapInArrow(profile, f"{PROFILE}, row long"),
+                   "fingerprints")
+    groups, collided = compared(rows)
+    best = F.col("best.row").alias("_row")
+    return keep_rows(docs, groups.select(best).unionByName(collided.select(best)))
 
 
 def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,6 +63,19 @@ def test_exact_duplicates(docs, odd):
     assert sorted((r.group_size, r.kept) for r in exact.exact_duplicates(odd).collect()) == [
         (1, True), (4, False), (4, False), (4, False), (4, True)]
     assert exact.without_exact_duplicates(docs).columns == docs.columns
+    for empty in (exact.exact_duplicates(docs.limit(0)), exact.without_exact_duplicates(docs.limit(0))):
+        assert empty.count() == 0
+
+
+def test_chunks_tell_collided_fingerprints_apart(spark, scratch):
+    # Made-up profiles: three texts share length and fingerprint, two of them are equal; most rows are copies of a fourth.
+    rows = [(1, 9, 8, 5, [b"a", b"b"], "x", 1), (2, 9, 8, 5, [b"a", b"c"], "y", 2), (3, 9, 8, 5, [b"a", b"b"], "x", 3),
+            (4, 9, 8, 6, [b"a", b"b"], "z", 4), *((i, 9, 7, 5, [b"a"], "w", i) for i in range(5, 2_100))]
+    spark.createDataFrame(rows, f"{exact.PROFILE}, row long").write.parquet(f"{scratch}/profiles")
+    found = exact.with_groups(spark.read.parquet(f"{scratch}/profiles")).collect()
+    assert {r.doc_id: (r.group_size, r.best.doc_id) for r in found} == {
+        1: (2, 1), 2: (1, 2), 3: (2, 1), 4: (1, 4), **{i: (2_095, 5) for i in range(5, 2_100)}}
+    assert len(found) == len(rows)
 
 
 def test_near_duplicates(docs, odd):
