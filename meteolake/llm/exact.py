@@ -89,17 +89,18 @@ def profile(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "n_chars", "n_bytes", "fingerprint", "chunks", "text_sha256", *batch.schema.names[2:]])
 
 
-def compared(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+def compared(rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """Size and best row of each group of equal texts, from written profiles with a ``row`` number.
 
     The first table has the groups that length and fingerprint identify; the
-    second has those whose fingerprints collided, with their chunks.
+    second, if there are any, those whose fingerprints collided, with their chunks.
     """
     measures = [F.count("*").alias("group_size"),
                 F.min(F.struct(-F.col("n_chars"), F.col("doc_id").isNull(), "doc_id", "row")).alias("best")]
     groups = written(rows.groupBy(*KEY).agg(*measures, (F.min("chunks") == F.max("chunks")).alias("equal")), "groups")
-    collided = rows.join(groups.where("NOT equal").select(*KEY), KEY, "left_semi").groupBy(*KEY, "chunks").agg(*measures)
-    return groups.where("equal").drop("equal"), collided
+    collided = groups.where("NOT equal").select(*KEY)
+    return groups.where("equal").drop("equal"), None if collided.isEmpty() else (
+        rows.join(collided, KEY, "left_semi").groupBy(*KEY, "chunks").agg(*measures))
 
 
 def with_groups(rows: DataFrame) -> DataFrame:
@@ -109,10 +110,12 @@ def with_groups(rows: DataFrame) -> DataFrame:
     other rows are shuffled to their groups.
     """
     groups, collided = compared(rows)
+    rows = rows.select("doc_id", "row", "text_sha256", *KEY, *(["chunks"] if collided else []))
     frequent = F.col("group_size") * HOT >= rows.count()
     hot = F.broadcast(groups.where(frequent))
-    others = rows.join(hot.select(*KEY), KEY, "left_anti").join(groups.where(~frequent), KEY)
-    return rows.join(hot, KEY).unionByName(others).unionByName(rows.join(collided, [*KEY, "chunks"]))
+    found = rows.join(hot, KEY).unionByName(
+        rows.join(hot.select(*KEY), KEY, "left_anti").join(groups.where(~frequent), KEY))
+    return found.unionByName(rows.join(collided, [*KEY, "chunks"])) if collided else found
 
 
 def exact_duplicates(docs: DataFrame) -> DataFrame:
@@ -137,7 +140,7 @@ def without_exact_duplicates(docs: DataFrame) -> DataFrame:
                    "fingerprints")
     groups, collided = compared(rows)
     best = F.col("best.row").alias("_row")
-    return keep_rows(docs, groups.select(best).unionByName(collided.select(best)))
+    return keep_rows(docs, groups.select(best).unionByName(collided.select(best)) if collided else groups.select(best))
 
 
 def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
