@@ -148,6 +148,24 @@ def test_compaction_generations_hold_only_new_rows(spark, topic, scratch):
     assert multiset(compaction.read_history(spark, sink, root)) == multiset(history_from_records(topic))
 
 
+def test_compaction_merges_small_generations_and_opens_no_absorbed_file(spark, topic, scratch):
+    src, sink, root = (os.path.join(scratch, n) for n in ("src", "a sink", "gen"))
+    live = []
+    for part in range(5):
+        land(topic, src, [part])
+        run(start_ingest(spark, files(src), sink, os.path.join(scratch, "ck"), available_now=True, console=False))
+        compaction.compact(spark, sink, root, most_small=2)
+        live.append(len(compaction.generations(spark, root)))
+    assert live == [1, 2, 1, 2, 1]
+    assert len(compaction.replaced(spark, root)) == 4
+    # A compaction that died before its list of files was written does not count.
+    os.makedirs(os.path.join(root, "gen=00000000-00000009-dead", "data"))
+    found = compaction.read_history(spark, sink, root)
+    assert not [name for name in found.inputFiles() if "sink" in name]
+    assert len(found.inputFiles()) == 1
+    assert multiset(found) == multiset(history_from_records(topic.where("partition < 5")))
+
+
 def test_stream_quarantine_splits_like_the_batch_rules(spark, topic, scratch):
     from meteolake.plans.topic import classify
 
