@@ -1,7 +1,6 @@
 """Small file-system queries through the session's Hadoop configuration.
 
-They work on any Hadoop-compatible path (local, HDFS, object stores);
-nothing here deletes or moves files.
+They work on any Hadoop-compatible path (local, HDFS, object stores).
 """
 
 from __future__ import annotations
@@ -33,6 +32,12 @@ def make_dir(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
+def remove_dir(spark: SparkSession, path: str) -> None:
+    """Remove a folder with its files; only for folders that the calling run made itself."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def child_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders directly inside ``path`` (empty if it does not exist)."""
     fs, p = _fs(spark, path)

@@ -5,13 +5,16 @@ Append-mode streams cannot sort or rank, so these views are maintained with
 snapshot before ``n`` and the rows of batch ``n``, and written to a folder
 of its own. A replayed batch therefore rebuilds the same snapshot from the
 same inputs instead of merging into its own output, and readers take the
-newest complete snapshot. Snapshots are never overwritten or deleted.
+newest complete snapshot. Snapshots are never overwritten. A running stream
+removes those of its own that ``KEEP`` newer ones have followed, so the folder
+stays small; it leaves alone what earlier runs wrote.
 """
 
 from __future__ import annotations
 
 import os
 import uuid
+from collections import deque
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +23,8 @@ from pyspark.sql.streaming import StreamingQuery
 from meteolake.sources import fs
 
 PREFIX = "batch="
+# Snapshots of a running stream that stay, for readers that opened one of them and for replayed batches (at least 2).
+KEEP = 100
 
 
 def _complete(spark: SparkSession, root: str) -> list[tuple[int, str]]:
@@ -54,6 +59,20 @@ def write_snapshot(df: DataFrame, root: str, batch_id: int) -> str:
     return path
 
 
+def _writer(keep: int) -> Callable[[DataFrame, str, int], None]:
+    """``write_snapshot`` for one run, which removes all but the last ``keep`` folders it wrote."""
+    if keep < 2:
+        raise ValueError("keep at least two snapshots: a replayed batch starts from the one before")
+    made: deque[str] = deque()
+
+    def write(df: DataFrame, root: str, batch_id: int) -> None:
+        made.append(write_snapshot(df, root, batch_id))
+        while len(made) > keep:
+            fs.remove_dir(df.sparkSession, made.popleft())
+
+    return write
+
+
 def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
     """Union of one complete output folder per batch id (replays wrote equal copies)."""
     first = {}
@@ -73,19 +92,22 @@ def read_snapshot(spark: SparkSession, root: str, schema) -> DataFrame:
 
 
 def fold(stream: DataFrame, out_root: str, state_root: str, checkpoint: str, state_schema,
-         step: Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]], trigger: dict | None = None) -> StreamingQuery:
+         step: Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]], trigger: dict | None = None,
+         keep: int = KEEP) -> StreamingQuery:
     """Write ``step(batch, state)``, a result and the next state, per micro-batch.
 
     Both are snapshots under the batch id, built only from the state of the batch
-    before, so a replayed batch produces the same output again.
+    before, so a replayed batch produces the same output again. All results stay;
+    of the states this run writes, the last ``keep`` do.
     """
+    write_state = _writer(keep)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         previous = newest_snapshot(spark, state_root, before=batch_id)
         state = spark.read.schema(state_schema).parquet(previous) if previous else spark.createDataFrame([], state_schema)
         result, following = step(batch, state)
-        write_snapshot(following, state_root, batch_id)
+        write_state(following, state_root, batch_id)
         write_snapshot(result, out_root, batch_id)
 
     return (
@@ -98,8 +120,9 @@ def fold(stream: DataFrame, out_root: str, state_root: str, checkpoint: str, sta
 
 def maintain(stream: DataFrame, root: str, checkpoint: str, schema,
              merge: Callable[[DataFrame, DataFrame], DataFrame],
-             trigger: dict | None = None) -> StreamingQuery:
+             trigger: dict | None = None, keep: int = KEEP) -> StreamingQuery:
     """Keep a snapshot table current: ``merge(previous, batch)`` per micro-batch."""
+    write = _writer(keep)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -109,7 +132,7 @@ def maintain(stream: DataFrame, root: str, checkpoint: str, schema,
             if prev_path
             else spark.createDataFrame([], schema)
         )
-        write_snapshot(merge(previous, batch).select(*schema.fieldNames()), root, batch_id)
+        write(merge(previous, batch).select(*schema.fieldNames()), root, batch_id)
 
     return (
         stream.writeStream.foreachBatch(apply)

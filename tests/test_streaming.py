@@ -121,6 +121,25 @@ def test_resends_dropped_within_horizon(spark, topic, scratch):
     assert first <= kept | {(p, o) for _, p, o, v in rows if v is None}
 
 
+def test_streams_remove_only_their_own_old_snapshots(spark, topic, scratch):
+    src, root = os.path.join(scratch, "src"), os.path.join(scratch, "counts")
+    schema = "n long"
+    empty = spark.createDataFrame([], schema)
+
+    def count(previous, batch):
+        return previous.unionByName(batch.select(F.lit(1).cast("long").alias("n"))).agg(F.sum("n").alias("n"))
+
+    for parts in ([0, 1, 2, 3], [4, 5, 6]):
+        for part in parts:
+            land(topic, src, [part])
+        run(snapshots.maintain(read_stream(spark, files(src, max_files=1)), root, os.path.join(scratch, "ck"),
+                               empty.schema, count, keep=2))
+    assert sorted(int(n[len("batch="):].split("-")[0]) for n in os.listdir(root)) == [2, 3, 5, 6]
+    assert snapshots.read_snapshot(spark, root, empty.schema).first().n == topic.where("partition < 7").count()
+    with pytest.raises(ValueError):
+        snapshots.maintain(topic, root, "", empty.schema, count, keep=1)
+
+
 def test_compaction_keeps_every_row_once_while_sink_appends(spark, topic, scratch):
     src, sink, root = (os.path.join(scratch, n) for n in ("src", "sink", "gen"))
     land(topic, src, [0, 1, 2, 3])
