@@ -225,3 +225,30 @@ def test_hottest_readings(spark, world):
     assert [r["rank"] for r in rows] == list(range(1, 11))
     assert [(r.Temperature, r.CityName) for r in rows[:3]] == [(99.0, "Nowhere"), (98.0, "Aville"), (90.0, "Aville")]
     assert all((a.Temperature, a.CreationTime or T0) >= (b.Temperature, b.CreationTime or T0) for a, b in pairwise(rows))
+
+
+def test_approximate_counts_stay_within_their_bounds(spark, world):
+    folder, readings = world
+    places, days = defaultdict(int), defaultdict(list)
+    for row in readings:
+        places[row["place"]] += 1
+        days[row["time"].date()].append(row["place"])
+    found = {r.location_id: r.readings_approx for r in stats.heavy_hitter_places(spark, folder).collect()}
+    assert {p for p, n in places.items() if n >= 0.01 * len(readings)} <= set(found)
+    assert all(places[p] >= 0.009 * len(readings) and abs(places[p] - n) <= 0.001 * len(readings) for p, n in found.items())
+    assert {(r.day, r.places_approx, r.readings) for r in stats.approx_distinct_places_daily(spark, folder).collect()} == {
+        (day, len(set(own)), len(own)) for day, own in days.items()}
+
+
+def test_schema_drift_counts_keys(spark, tmp_path):
+    # Made-up messages: an added key, a key in another letter case, a missing and a null one, and values that are no object.
+    whole = dict.fromkeys(MESSAGE_KEYS)
+    first, *others = MESSAGE_KEYS
+    values = [json.dumps(v).encode() for v in (whole, whole, whole | {"extra": 1}, {first.upper(): 1} | dict.fromkeys(others),
+                                               {}, [1], "text")] + [b"{\xff}", b"{} {}", b"", None]
+    rows = [(None, value, "t", 0, i, T0, 0) for i, value in enumerate(values)]
+    spark.createDataFrame(rows, MESSAGE_RECORD).write.parquet(f"{tmp_path}/messages.parquet")
+    found = {tuple(r) for r in topic.schema_drift_report(spark, str(tmp_path)).select(
+        "kind", "key", "messages", "case_variant").collect()}
+    assert found == {("extra", "extra", 1, False), ("extra", first.upper(), 1, True), ("absent", first, 2, False),
+                     *(("absent", key, 1, False) for key in others)}
