@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from meteolake.functions.decode import with_decoded
 from meteolake.operators import views
 from meteolake.operators.observations import history_from_records
+from meteolake.plans import streams
 from meteolake.plans.topic import first_copies
 from meteolake.sources import history, tables
 from meteolake.sources.topic import files, read_stream
@@ -216,6 +217,20 @@ def test_replay_starts_at_given_offsets(spark, topic, scratch):
         jobs.start_file_sink(spark, decoded, out, os.path.join(scratch, "c2"))
 
 
+def land_table(topic, scratch, partitions):
+    """A data folder whose topic table is a folder of several files."""
+    for parts in partitions:
+        land(topic, os.path.join(scratch, "messages.parquet"), parts)
+    return scratch
+
+
+def test_replay_reads_a_topic_table_of_several_files(spark, topic, scratch):
+    folder = land_table(topic, scratch, ([0, 1, 2], [3, 4], [5, 6, 7]))
+    want = with_decoded(topic.where("partition <> 3 OR offset >= 50"), "value", ["partition", "offset"])
+    assert multiset(streams.replay_from_offsets(spark, folder, {3: 50})) == multiset(want)
+    assert multiset(streams.ingest_history(spark, folder)) == multiset(history_from_records(topic))
+
+
 def test_resends_on_a_slow_partition(spark):
     import datetime as dt
 
