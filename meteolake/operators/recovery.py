@@ -41,6 +41,15 @@ def moment(value: str) -> Column:
         (kind == "BIGINT") & seconds.between(-LAST_SECOND, LAST_SECOND), F.timestamp_seconds(seconds))
 
 
+def computed_once(df: DataFrame, *columns: str | Column) -> DataFrame:
+    """Select columns behind a one-row generator.
+
+    Later filters and projections then use the computed values; they would
+    otherwise each take a copy of the expression, such as a JSON parse.
+    """
+    return df.select(F.inline(F.array(F.struct(*columns))))
+
+
 def repaired(held: DataFrame) -> DataFrame:
     """Observations that can be read from quarantined records (partition, offset, timestamp, value).
 
@@ -50,15 +59,16 @@ def repaired(held: DataFrame) -> DataFrame:
     Records that still lack a field, or have a blank city, give no row.
     """
     text = F.regexp_replace(F.col("value").cast("string"), ONLY_ELEMENT, "$1")
+    place = ["partition", "offset", "timestamp"]
     typed, plain = (F.from_json(wrapped(F.col("_text")), f"array<map<string,{kind}>>", DECODE_OPTIONS) for kind in ("variant", "string"))
     whole = (F.size("_typed") == 2) & F.map_contains_key(F.col("_typed")[1], END_KEY) & F.col("_text").rlike(r"\A\s*\{")
-    opened = (held.where(F.is_valid_utf8(F.col("value").cast("string"))).withColumn("_text", text)
-              .withColumn("_typed", typed).withColumn("_plain", plain).where(whole)
-              .select("partition", "offset", "timestamp", F.map_entries(F.col("_typed")[0]).alias("_typed"),
-                      F.map_entries(F.col("_plain")[0]).alias("_plain")))
-    values = opened.select("partition", "offset", "timestamp", field("_plain", "CityName").alias("CityName"),
+    texts = computed_once(held.where(F.is_valid_utf8(F.col("value").cast("string"))), *place, text.alias("_text"))
+    parsed = computed_once(texts, *place, "_text", typed.alias("_typed"), plain.alias("_plain")).where(whole)
+    opened = computed_once(parsed, *place, F.map_entries(F.col("_typed")[0]).alias("_typed"),
+                           F.map_entries(F.col("_plain")[0]).alias("_plain"))
+    values = computed_once(opened, *place, field("_plain", "CityName").alias("CityName"),
                            *(field("_typed", name).alias(name) for name in FIELDS[1:]))
-    read = values.select("partition", "offset", "timestamp", "CityName", *(number(name).alias(name) for name in MEASURES),
+    read = computed_once(values, *place, "CityName", *(number(name).alias(name) for name in MEASURES),
                          moment("CreationTime").alias("_time"))
     complete = ~is_blank(F.col("CityName"))
     for name in MEASURES:

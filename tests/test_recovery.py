@@ -51,6 +51,13 @@ def test_each_leniency(spark):
     assert len(CASES) not in found and found[0].CityName == " Tunis"
 
 
+def test_each_message_is_parsed_once_as_either_map(spark):
+    held = spark.createDataFrame([], "partition int, offset long, timestamp timestamp, value binary")
+    plan = repaired(held)._jdf.queryExecution().analyzed()
+    optimized = spark._jsparkSession.sessionState().optimizer().execute(plan).toString()
+    assert optimized.count("from_json") == 2
+
+
 def test_append_adds_nothing_twice(spark, scratch):
     rows = spark.createDataFrame([(0, i, "x") for i in range(5)], "partition int, offset long, CityName string")
     for part in (rows.where("offset < 3"), rows, rows):
