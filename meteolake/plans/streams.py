@@ -167,7 +167,7 @@ def stream_hourly_stats_watermark(spark: SparkSession, data_dir: str) -> DataFra
     out = scratch_path(spark, "hourly")
     stats = jobs.hourly_stats_stream(read_stream(spark, topic_transport(spark, data_dir)), tables.locations(spark, data_dir))
     _run(jobs.start_file_sink(spark, stats, out, scratch_path(spark, "hourly-ckpt")))
-    return spark.read.parquet(out)
+    return spark.read.schema(stats.schema).parquet(out)
 
 
 @job

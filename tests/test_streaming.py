@@ -231,6 +231,16 @@ def test_replay_reads_a_topic_table_of_several_files(spark, topic, scratch):
     assert multiset(streams.ingest_history(spark, folder)) == multiset(history_from_records(topic))
 
 
+def test_hourly_stats_of_a_topic_table_of_several_files(spark, topic, sf0001, scratch):
+    tables.locations(spark, sf0001).write.parquet(os.path.join(scratch, "locations.parquet"))
+    os.makedirs(os.path.join(scratch, "messages.parquet"))
+    assert streams.stream_hourly_stats_watermark(spark, scratch).collect() == []
+    folder = land_table(topic, scratch, ([0, 1, 2], [3, 4], [5, 6, 7]))
+    several, single = (streams.stream_hourly_stats_watermark(spark, path).select("location_id", "window_start", "readings", "temp_max")
+                       for path in (folder, sf0001))
+    assert multiset(several) == multiset(single) != []
+
+
 def test_resends_on_a_slow_partition(spark):
     import datetime as dt
 
