@@ -134,10 +134,11 @@ def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_path(spark, "history")
     _run(jobs.start_quarantine(classified, clean, held, scratch_path(spark, "quarantine-ckpt"), history=folder))
     table_over(spark, folder)
-    ok = spark.read.parquet(clean).select(
+    ok = spark.read.schema(classified.schema).parquet(clean).select(
         "partition", "offset", F.lit("ok").alias("status"), F.lit(None).cast("string").alias("reason")
     )
-    bad = spark.read.parquet(held).select("partition", "offset", F.lit("quarantined").alias("status"), "reason")
+    bad = spark.read.schema(classified.schema).parquet(held).select(
+        "partition", "offset", F.lit("quarantined").alias("status"), "reason")
     return ok.unionByName(bad)
 
 

@@ -241,6 +241,16 @@ def test_hourly_stats_of_a_topic_table_of_several_files(spark, topic, sf0001, sc
     assert multiset(several) == multiset(single) != []
 
 
+def test_quarantine_of_a_topic_table_of_several_files(spark, topic, scratch):
+    from meteolake.plans.topic import classify
+
+    os.makedirs(os.path.join(scratch, "messages.parquet"))
+    assert streams.stream_quarantine(spark, scratch).collect() == []
+    folder = land_table(topic, scratch, ([0, 1, 2], [3, 4], [5, 6, 7]))
+    want = classify(topic).select("partition", "offset", "status", "reason")
+    assert multiset(streams.stream_quarantine(spark, folder)) == multiset(want)
+
+
 def test_resends_on_a_slow_partition(spark):
     import datetime as dt
 
