@@ -174,7 +174,7 @@ def pieces(path: str, capacity: int, end_id: int):
         for batch in slices(batches, "text", 4 << 20):
             rows = []
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(),
-                                   encoder.encode(batch.column("text").to_pylist()), strict=True):
+                                   encoder.encode(batch.column("text")), strict=True):
                 ids += end
                 rows += [(doc_id, i, i * capacity, len(part) // 4, zlib.crc32(part))
                          for i, part in enumerate(ids[k:k + 4 * capacity] for k in range(0, len(ids), 4 * capacity))]

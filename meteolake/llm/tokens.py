@@ -1,8 +1,9 @@
 """Token ids of whole texts, with a cache of words.
 
 The tokenizers used here drop white space and never join tokens across it,
-so a text's ids are those of its words in a row. Rare words cost a
-tokenizer call; all others are looked up.
+so a text's ids are those of its words in a row. Each distinct word of a
+batch is looked up once, and only new words cost a tokenizer call. Words and
+ids stay in Arrow columns, where a word takes some forty bytes.
 """
 
 from __future__ import annotations
@@ -12,15 +13,20 @@ import re
 from collections.abc import Iterable
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from meteolake.llm.workers import kept
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
-#: Words kept per worker process; about 100 MB. A full cache starts afresh.
-CACHED_WORDS = 400_000
+#: Bytes of words and ids kept per worker process, about a million words. A full cache starts afresh.
+CACHED = 32 << 20
 #: New words encoded in one call.
 TOGETHER = 2_000
-ENDS = ".,!?:;|"
+#: Letters, then punctuation: the tokenizer splits there too. It writes some last letters
+#: as a letter and a mark, which it keeps with the punctuation; such words stay whole.
+PARTS = r"^(?P<stem>\pL*[^\PL\x{130}\x{900}-\x{FFF}\x{FB1D}-\x{FB4F}])(?P<end>[!-/:-@\[-`{-~]*)$"
+NOTHING = pa.scalar(b"", pa.large_binary())
 
 
 def split_words(text: str) -> list[str]:
@@ -36,12 +42,16 @@ class WordCoder:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.words: dict[str, bytes] = {}
+        self.forget()
         vocabulary = self.tokenizer.get_vocab()
         #: Whether an id ends a word, where the vocabulary marks that.
         self.ends = np.zeros(1 + max(vocabulary.values()), bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
+    def forget(self) -> None:
+        """Start with an empty cache."""
+        self.words, self.ids = pa.array([], pa.string()), pa.array([], pa.large_binary())
+
     def each(self, pieces: list[str]) -> Iterable[bytes]:
         """Ids of pieces one by one."""
         return (np.array(code.ids, "<u4").tobytes()
@@ -56,40 +66,38 @@ class WordCoder:
         data = ids.tobytes()
         return (data[i:j] for i, j in zip([0, *stops], stops))  # starts are one more
 
-    def learn(self, missing: Iterable[str]) -> None:
-        """Encode new words. A word that ends in a letter and then
-        punctuation is encoded as two pieces, as the tokenizer splits there too."""
-        words, pieces, letters, others = self.words, [], set(), set()
-        for word in missing:
-            stem = word.rstrip(ENDS)
-            if stem.isalpha():
-                # The tokenizer ignores case; two letters change case by context or length.
-                stem, end = (stem if "\u03a3" in stem or "\u0130" in stem else stem.lower()), word[len(stem):]
-                letters.add(stem)
-                if end:
-                    others.add(end)
-            else:
-                stem, end = word, ""
-                others.add(stem)
-            pieces.append((word, stem, end))
-        letters, others = ([p for p in found if p not in words] for found in (letters, others))
-        for i in range(0, len(letters), TOGETHER):
-            words.update(zip(letters[i:i + TOGETHER], self.together(letters[i:i + TOGETHER]), strict=True))
-        words.update(zip(others, self.each(others), strict=True))
-        for word, stem, end in pieces:
-            words[word] = words[stem] + words[end] if end else words[stem]
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
+    def learn(self, missing: pa.Array) -> None:
+        """Encode new words and add them to the cache."""
+        letters = pc.match_substring_regex(missing, r"^\pL+$")
+        for words, encode in ((missing.filter(letters), self.together), (missing.filter(pc.invert(letters)), self.each)):
+            ids = [code for i in range(0, len(words), TOGETHER) for code in encode(words[i:i + TOGETHER].to_pylist())]
+            self.words = pa.concat_arrays([self.words, words])
+            self.ids = pa.concat_arrays([self.ids, pa.array(ids, pa.large_binary())])
+
+    def look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words."""
+        if self.words.nbytes + self.ids.nbytes > CACHED:
+            self.forget()
+        at = pc.index_in(words, self.words)
+        if at.null_count:
+            known, missing = len(self.words), words.filter(at.is_null())
+            self.learn(missing)
+            new = pc.index_in(missing, self.words[known:])
+            at = pc.replace_with_mask(at, at.is_null(), pc.add(new, pa.scalar(known, pa.int32())))
+        return self.ids.take(at)
+
+    def encode(self, texts: pa.Array | list[str | None]) -> list[bytes]:
         """The ids of each text; NULL counts as empty."""
-        if len(self.words) > CACHED_WORDS:
-            self.words.clear()
-        get = self.words.get
-        split = [split_words(text or "") for text in texts]
-        found = [list(map(get, words)) for words in split]
-        self.learn({word for words, codes in zip(split, found, strict=True) if None in codes
-                    for word, code in zip(words, codes, strict=True) if code is None})
-        return [b"".join([get(word) if code is None else code for word, code in zip(words, codes, strict=True)]
-                         if None in codes else codes) for words, codes in zip(split, found, strict=True)]
+        texts = texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string())
+        split = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.string()), ""))
+        words = split.flatten().dictionary_encode()
+        parts = pc.extract_regex(words.dictionary, PARTS)
+        # The tokenizer ignores case.
+        stems = pc.coalesce(pc.ascii_lower(pc.struct_field(parts, "stem")), words.dictionary)
+        pieces = pa.concat_arrays([stems, pc.fill_null(pc.struct_field(parts, "end"), "")]).dictionary_encode()
+        ids = self.look_up(pieces.dictionary).take(pieces.indices)
+        ids = pc.binary_join_element_wise(ids[:len(stems)], ids[len(stems):], NOTHING)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids.take(words.indices)), NOTHING).to_pylist()
 
 
 def coder(path: str) -> WordCoder:

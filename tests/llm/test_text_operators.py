@@ -197,6 +197,28 @@ def test_word_ids_equal_whole_text_ids():
     assert [np.frombuffer(ids, "<u4").tolist() for ids in coder.encode(texts)] == [code.ids for code in whole]
 
 
+def test_ids_of_letters_written_with_marks():
+    coder = tokens.coder(tokens.tokenizer_file())
+    texts = ["\u092a\u0958, \u095c\u095c. a\u095d*** \u0130, \ufb1d| J\u030c, \u0958\u0958", "", None, " \n", "\u0915\u093c,"]
+    whole = coder.tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in coder.encode(texts)] == [code.ids for code in whole]
+
+
+def test_a_word_is_tokenized_once_whatever_its_case_and_punctuation():
+    coder = tokens.WordCoder(tokens.tokenizer_file())
+    tokenizer, sent = coder.tokenizer, []
+
+    class Recorder:
+        def encode_batch_fast(self, texts, **options):
+            sent.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    coder.tokenizer = Recorder()
+    for _ in range(2):
+        coder.encode(["Lighthouse*** lighthouse", "lighthouse, LIGHTHOUSE&&&"])
+    assert " ".join(sent).lower().count("lighthouse") == 1
+
+
 def test_packed_pieces_and_matrices_hold_all_ids(docs, odd):
     ids = [np.frombuffer(i, "<u4").tolist() + [0] for i in tokens.coder(tokens.tokenizer_file()).encode(TEXTS)]
     found = {}
