@@ -45,6 +45,21 @@ def sample(labelled: DataFrame, most: int) -> DataFrame:
     return labelled.sampleBy("lang", {row["lang"]: min(1.0, most / row["count"]) for row in counts}, seed=1)
 
 
+def frequencies(top: DataFrame, languages: list[str]) -> tuple[list[str], np.ndarray]:
+    """The terms of ``top`` (term, by: list of lang and n), and how often each language (sorted) has them.
+
+    Executors choose the rows and send them as Arrow columns, so the driver
+    holds neither what each task found nor an object per row.
+    """
+    table = top.toArrow().combine_chunks()
+    by = table.column("by").combine_chunks()
+    lengths = pc.list_value_length(by).to_numpy(zero_copy_only=False)
+    lang, n = by.flatten().flatten()
+    seen = np.zeros((len(table), len(languages)))
+    seen[np.repeat(np.arange(len(table)), lengths), pc.index_in(lang, pa.array(languages, pa.string())).to_numpy()] = n
+    return table.column("term").to_pylist(), seen
+
+
 def fit(labelled: DataFrame, most: int = SAMPLE) -> dict[str, Any]:
     """Count words and n-grams per language in ``labelled`` (text, lang).
 
@@ -65,13 +80,12 @@ def fit(labelled: DataFrame, most: int = SAMPLE) -> dict[str, Any]:
     languages = sorted(row["lang"] for row in totals.collect())
     terms, logs = [], [np.zeros((1, len(languages)), np.float32)]
     for counts, most_terms in [(words.where("n > 1"), MAX_WORDS), *((g, MAX_GRAMS) for g in grams)]:
-        top = (counts.join(F.broadcast(totals), "lang").groupBy("term").agg(F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by"),
-                                          F.max(F.col("n") / F.col("total")).alias("share"))
-               .orderBy(F.desc("share"), "term").limit(most_terms).collect())
-        seen = np.array([[row["by"].get(lang, 0) for lang in languages] for row in top], np.float64)
-        seen = seen.reshape(len(top), len(languages))
-        logs.append(np.log((seen + 0.1) / (seen.sum(axis=0) + 0.1 * max(1, len(top)))).astype(np.float32))
-        terms.append([row["term"] for row in top])
+        top = (counts.join(F.broadcast(totals), "lang").groupBy("term")
+               .agg(F.collect_list(F.struct("lang", "n")).alias("by"), F.max(F.col("n") / F.col("total")).alias("share"))
+               .orderBy(F.desc("share"), "term").limit(most_terms).select("term", "by"))
+        found, seen = frequencies(top, languages)
+        logs.append(np.log((seen + 0.1) / (seen.sum(axis=0) + 0.1 * max(1, len(found)))).astype(np.float32))
+        terms.append(found)
     words.unpersist()
     # One matrix for all terms; its first row stands for a word of which nothing is known.
     return {"languages": languages, "terms": terms, "logs": np.concatenate(logs)}

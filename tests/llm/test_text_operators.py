@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -251,6 +252,23 @@ def test_language_made_of_copies_and_texts_without_letters(spark):
         assert [r.lang_pred for r in language.predicted(texts, model).orderBy("doc_id").collect()] == ["fr", "und"]
 
 
+def test_learning_many_words_takes_little_memory_of_the_driver(spark):
+    # Made-up words, each twice in one of four languages.
+    texts = spark.range(80).selectExpr(
+        "concat('l', id % 4) AS lang",
+        "array_join(transform(sequence(0, 499), i -> translate(hex(1000000 + 500 * id + i), '0123456789', 'ghijklmnop')), ' ') AS text")
+    texts = texts.selectExpr("lang", "concat(text, ' ', text) AS text")
+    tracemalloc.start()
+    try:
+        model = language.fit(texts)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert model["languages"] == ["l0", "l1", "l2", "l3"]
+    assert len(model["terms"][0]) == 40_000
+    assert peak < 250 * 40_000, f"{peak} bytes"
+
+
 def test_every_labelled_language_is_learned(spark):
     # Made-up languages, each with words of its own two letters.
     codes = [a + b for a in "abcdefghijk" for b in "lmnopqrstuv"]
