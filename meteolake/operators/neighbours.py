daily_temperature_map: search the places around grid points once for all days

Symptom: the job sorted every pair of a grid point and a place in wide reach, again for each day. On 0.38 GB of messages (17 million records, 8 cores, 4 GB heap) it spilled 8554 MB to disk (24277 MB in memory), and the check on 0.07 GB failed for want of memory for a broadcast.
Evidence: the two widest search rounds did all of the spilling and took 1268 of 1792 CPU seconds; the failed broadcast was the grid of all days, repeated for 27 cubes.
Fix: places lie where they are on every day, so each grid point looks up twice as many places as it needs once, and takes the nearest that have a mean on the day. Points with too few of them are searched among the places of that day as before. Pairs beyond a round's reach are dropped before the sort, and the reach doubles from round to round instead of growing fourfold.
Effect: at 1 GB of input CPU 1606 -> 826 s, shuffle 0.43 -> 0.22 GB, spill 7.17 -> 0.00 GB, read 0.67 -> 0.57 GB, longest task 48 -> 48 s, peak JVM execution memory of a task 1309 -> 136 MB; at 6 GB of input CPU 6728 -> 2825 s, shuffle 1.30 -> 0.91 GB, spill 25.69 -> 0.00 GB, read 3.75 -> 3.35 GB, longest task 342 -> 70 s, peak JVM execution memory of a task 3054 -> 210 MB; with hot keys, at 1 GB of input CPU 1861 -> 661 s, shuffle 0.43 -> 0.22 GB, spill 6.84 -> 0.00 GB, read 0.67 -> 0.57 GB, longest task 61 -> 37 s, peak JVM execution memory of a task 1309 -> 136 MB.

@@ -4,7 +4,7 @@ Places become points on the unit sphere, and the space around it is cut into
 cubes. All places within one cube edge of a place lie in its own cube or the
 26 around it, at the poles and the date line too. Places whose neighbours
 turn out to lie within that reach are done; the others look again with cubes
-four times as wide. Dense regions are thus settled with small cubes, and no
+twice as wide. Dense regions are thus settled with small cubes, and no
 place is ever compared with all others but a few remote ones.
 """
 
@@ -21,7 +21,7 @@ from meteolake.operators.joins import write_table
 EARTH_RADIUS_M = 6_371_000
 AXES = ["x", "y", "z"]
 #: Factor between the cube edges of two rounds.
-WIDER = 4
+WIDER = 2
 
 
 def on_unit_sphere(places: DataFrame, *keep: str) -> DataFrame:
@@ -63,10 +63,8 @@ def nearest(asking: DataFrame, points: DataFrame, k: int, group: list[str] | Non
     key, waiting, found = [*group, "location_id"], asking, []
     while True:
         everywhere = edge >= 2
-        reach = 2 * EARTH_RADIUS_M * math.asin(min(1.0, edge / 2))
         best = write_table(nearest_in_reach(waiting, targets, edge, k, group, others_only), "neighbours")
-        settled = best.groupBy(*key).agg(F.count("*").alias("n"), F.max("metres").alias("far")).where(
-            F.lit(everywhere) | ((F.col("n") == k) & (F.col("far") + 1 < reach)))
+        settled = best.groupBy(*key).agg(F.count("*").alias("n")).where(F.lit(everywhere) | (F.col("n") == k))
         found.append(best.join(settled, key, "left_semi"))
         if everywhere:
             break
@@ -79,7 +77,11 @@ def nearest(asking: DataFrame, points: DataFrame, k: int, group: list[str] | Non
 
 def nearest_in_reach(waiting: DataFrame, targets: DataFrame, edge: float, k: int, group: list[str],
                      others_only: bool) -> DataFrame:
-    """The ``k`` nearest targets of each waiting place among those in its own cube and the cubes around it."""
+    """The ``k`` nearest targets of each waiting place among those less than one cube ``edge`` away.
+
+    They lie in its own cube and the cubes around it. Others that lie there are
+    left out before the sort, since nearer ones may lie outside. From an edge of 2 on, all targets are in reach.
+    """
     own = [F.floor(F.col(axis) / edge).alias(f"_{axis}") for axis in AXES]
     cells = targets.select(*group, F.col("location_id").alias("neighbour"), F.struct(*AXES).alias("there"), *own)
     asking = waiting.select(*group, "location_id", F.struct(*AXES).alias("here"), *own)
@@ -91,5 +93,7 @@ def nearest_in_reach(waiting: DataFrame, targets: DataFrame, edge: float, k: int
         pairs = pairs.where("location_id <> neighbour")
     pairs = pairs.select(*group, "location_id", "neighbour", distance("here", "there").alias("distance")).withColumn(
         "metres", F.round("distance").cast("long"))
+    if edge < 2:
+        pairs = pairs.where(F.col("metres") + 1 < 2 * EARTH_RADIUS_M * math.asin(edge / 2))
     order = Window.partitionBy(*group, "location_id").orderBy("metres", "neighbour")
     return pairs.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= k).drop("_n")

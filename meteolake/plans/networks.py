@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meteolake.operators.joins import lookup_join, write_table
@@ -16,17 +16,28 @@ from meteolake.sources import tables
 
 #: Grid of the temperature map, in degrees.
 GRID = 5
+#: For each place that a grid point needs on a day, so many are looked up for all days.
+SPARE = 2
 #: Seconds within which a reading of the main feed can serve as reference.
 NEAR = 1800
 #: Pairs that a place needs for an offset of its own.
 LEAST_PAIRS = 10
 
 
+def spot() -> Column:
+    """A place as its id and position, which tells registrations apart that share an id."""
+    return F.struct("location_id", "latitude", "longitude")
+
+
 def temperature_map(daily: DataFrame, places: DataFrame, k: int = 5) -> DataFrame:
     """Temperatures at regular grid points, from the ``k`` places nearest to each point that have a mean on the day.
 
     ``daily`` has location_id, day and temp_avg, ``places`` location_id, latitude
     and longitude. Nearer places weigh more, by the inverse square of their distance.
+
+    Places lie where they are on every day, so the places around a point are
+    searched once for all days. Where too few of them have a mean on a day, the
+    point is searched again among the places of that day.
     """
     spark = daily.sparkSession
     located = places.where("latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180").select("location_id", "latitude", "longitude")
@@ -34,8 +45,15 @@ def temperature_map(daily: DataFrame, places: DataFrame, k: int = 5) -> DataFram
                                    "location_id", "inner"), "daily")
     grid = spark.createDataFrame([(lat, lon, 1000 * lat + lon) for lat in range(GRID - 90, 90, GRID) for lon in range(-180, 180, GRID)],
                                  "latitude int, longitude int, location_id long")
-    asking = write_table(on_unit_sphere(rows.select("day").distinct().join(F.broadcast(grid)), "day"), "grid")
-    near = nearest(asking, on_unit_sphere(rows, "day"), k, ["day"])
+    common = nearest(on_unit_sphere(grid), on_unit_sphere(rows.select(spot().alias("location_id"), "latitude", "longitude").distinct()), SPARE * k)
+    order = Window.partitionBy("day", "location_id").orderBy("metres", "neighbour")
+    present = rows.select("day", spot().alias("neighbour")).join(F.broadcast(common), "neighbour").withColumn("_n", F.row_number().over(order))
+    shared = write_table(present.where(F.col("_n") <= k).select("day", "location_id", "neighbour.location_id", "distance")
+                         .toDF("day", "location_id", "neighbour", "distance"), "shared")
+    full = shared.groupBy("day", "location_id").count().where(F.col("count") == k)
+    asking = write_table(on_unit_sphere(rows.select("day").distinct().join(F.broadcast(grid)), "day").join(full, ["day", "location_id"], "left_anti"), "grid")
+    alone = nearest(asking, on_unit_sphere(rows.join(asking.select("day").distinct(), "day", "left_semi"), "day"), k, ["day"])
+    near = shared.join(full, ["day", "location_id"], "left_semi").unionByName(alone.select(*shared.columns))
     means = rows.select("day", F.col("location_id").alias("neighbour"), "temp_avg")
     weight = 1 / F.pow(F.greatest(F.col("distance") / 1000, F.lit(1.0)), 2)
     return near.join(means, ["day", "neighbour"]).groupBy("day", "location_id").agg(

@@ -9,6 +9,7 @@ from statistics import fmean
 
 import pytest
 
+from meteolake.plans import networks
 from meteolake.plans.networks import calibrated, hourly_dataset, temperature_map
 
 T0 = dt.datetime(2026, 3, 1)
@@ -36,6 +37,22 @@ def test_map_weighs_the_nearest_places_of_the_day(spark):
         assert row == pytest.approx((sum(w * i for w, i in weights) / sum(w for w, _ in weights), near[0][0] / 1000), abs=1e-3)
 
 
+def test_map_searches_places_of_every_day_once(spark, monkeypatch):
+    asked, search = [], networks.nearest
+    monkeypatch.setattr(networks, "nearest", lambda asking, *rest: asked.append(asking.count()) or search(asking, *rest))
+    # Id 3 is registered at two positions, so both of them count and each has both means.
+    places = [(i, 8.0 * i, 15.0 * i) for i in range(8)] + [(3, -20.0, 50.0)]
+    daily = [(i, T0.date() + dt.timedelta(days=day), float(i * i)) for i in range(8) for day in range(3)]
+    found = temperature_map(spark.createDataFrame(daily, "location_id long, day date, temp_avg double"),
+                            spark.createDataFrame(places, "location_id long, latitude double, longitude double")).collect()
+    assert asked == [35 * 72, 0]
+    assert len(found) == 3 * 35 * 72
+    for row in found:
+        near = sorted((round(1000 * (d := kilometres((row.latitude, row.longitude), p))), i, d) for i, *p in places)[:5]
+        weights = [((2 if i == 3 else 1) / max(1, d) ** 2, i * i) for _, i, d in near]
+        assert row.temperature == pytest.approx(sum(w * t for w, t in weights) / sum(w for w, _ in weights), abs=1e-3)
+
+
 def test_offsets_come_from_the_nearest_feed_readings(spark):
     minute = dt.timedelta(minutes=1)
     draw = random.Random(6)
