@@ -158,7 +158,8 @@ def stream_lost_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     out, state = scratch_path(spark, "lost-polls"), scratch_path(spark, "lost-polls-state")
     judged = judged_polls(tables.stream_table(spark, data_dir, "responses"), tables.locations(spark, data_dir))
     both = lost_polls.events(judged, tables.stream_table(spark, data_dir, "tracked_messages"))
-    _run(snapshots.fold(both, out, state, scratch_path(spark, "lost-polls-ckpt"), lost_polls.STATE, lost_polls.lost_polls_batch))
+    _run(snapshots.fold(both, out, state, scratch_path(spark, "lost-polls-ckpt"), lost_polls.STATE, lost_polls.lost_polls_batch,
+                        reuse=True))
     return snapshots.read_batches(spark, out, lost_polls.ALERT)
 
 

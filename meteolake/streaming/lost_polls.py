@@ -37,10 +37,10 @@ def lost_polls_batch(batch: DataFrame, state: DataFrame, minutes: int = 10) -> t
         F.first("CityName").alias("CityName"), F.min("at").alias("at"), F.bool_or("settled").alias("settled"),
     ).withColumn("deadline", F.col("at") + F.expr(f"INTERVAL {int(minutes)} MINUTES"))
     messages = known.where("NOT is_poll AND response_id IS NOT NULL").select("response_id", F.col("at").alias("sent_at")).distinct()
-    answered = polls.join(messages, "response_id").where("sent_at BETWEEN at AND deadline").select("response_id").distinct()
-    judged = polls.join(answered.withColumn("answered", F.lit(True)), "response_id", "left")
-    lost = F.col("answered").isNull() & ~F.col("settled") & F.coalesce(F.col("deadline") < passed, F.lit(False))
-    judged = judged.withColumn("lost", lost).withColumn("settled", F.col("settled") | F.col("answered").isNotNull() | F.col("lost"))
+    in_time = F.coalesce(F.bool_or(F.col("sent_at").between(F.col("at"), F.col("deadline"))), F.lit(False))
+    judged = polls.join(messages, "response_id", "left").groupBy(*polls.columns).agg(in_time.alias("answered"))
+    lost = ~F.col("answered") & ~F.col("settled") & F.coalesce(F.col("deadline") < passed, F.lit(False))
+    judged = judged.withColumn("lost", lost).withColumn("settled", F.col("settled") | F.col("answered") | F.col("lost"))
     alerts = judged.where("lost").select("response_id", "CityName", F.col("at").alias("received_at"), "deadline")
     # Copies of a settled poll can still come with the same time.
     waiting = judged.where(~F.col("settled") | (F.col("at") >= polls_at)).select(F.lit(True).alias("is_poll"), "response_id", "CityName", "at", "settled")

@@ -17,6 +17,7 @@ import uuid
 from collections import deque
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -93,16 +94,20 @@ def read_snapshot(spark: SparkSession, root: str, schema) -> DataFrame:
 
 def fold(stream: DataFrame, out_root: str, state_root: str, checkpoint: str, state_schema,
          step: Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]], trigger: dict | None = None,
-         keep: int = KEEP) -> StreamingQuery:
+         keep: int = KEEP, reuse: bool = False) -> StreamingQuery:
     """Write ``step(batch, state)``, a result and the next state, per micro-batch.
 
     Both are snapshots under the batch id, built only from the state of the batch
     before, so a replayed batch produces the same output again. All results stay;
     of the states this run writes, the last ``keep`` do.
+
+    With ``reuse``, the executors keep the batch on disk until both are written.
+    That pays for a stream of few columns that are costly to derive, if ``step``
+    reads it several times.
     """
     write_state = _writer(keep)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
+    def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         previous = newest_snapshot(spark, state_root, before=batch_id)
         state = spark.read.schema(state_schema).parquet(previous) if previous else spark.createDataFrame([], state_schema)
@@ -110,8 +115,15 @@ def fold(stream: DataFrame, out_root: str, state_root: str, checkpoint: str, sta
         write_state(following, state_root, batch_id)
         write_snapshot(result, out_root, batch_id)
 
+    def write_held(batch: DataFrame, batch_id: int) -> None:
+        batch.persist(StorageLevel.DISK_ONLY)
+        try:
+            write(batch, batch_id)
+        finally:
+            batch.unpersist()
+
     return (
-        stream.writeStream.foreachBatch(apply)
+        stream.writeStream.foreachBatch(write_held if reuse else write)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
