@@ -33,7 +33,9 @@ def with_chunks(df: DataFrame, key: str, time_col: str, target: int = DEFAULT_TA
     Rows are counted per key and day. A row's place in its key is estimated
     from the rows of earlier days and the share of its own day's span that has
     passed, and every ``target`` places make a chunk. Stray times far from the others thus fall into
-    chunks of their own and leave the rest as they are.
+    chunks of their own and leave the rest as they are. A key of up to ``target``
+    rows is one chunk, so only the days of busier keys are looked up. Rows without
+    a key or a time are left out.
     """
     micros = F.unix_micros(time_col)
     day = F.floor(micros / F.lit(DAY)).cast("long")
@@ -41,10 +43,12 @@ def with_chunks(df: DataFrame, key: str, time_col: str, target: int = DEFAULT_TA
     days = df.groupBy(key, day.alias("_day")).agg(
         F.count(F.lit(1)).alias("_n"), F.min(micros).alias("_t0"), F.max(micros).alias("_t1")).withColumn(
         "_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    joined = lookup_join(df.withColumn("_day", day), days, [key, "_day"], "inner", derived=True)
+    busy = days.withColumn("_all", F.sum("_n").over(Window.partitionBy(key))).where(F.col("_all") > target).drop("_all")
+    known = df.where(F.col(key).isNotNull() & micros.isNotNull())
+    joined = lookup_join(known.withColumn("_day", day), busy, [key, "_day"], "left", derived=True)
     passed = (micros - F.col("_t0")) / (F.col("_t1") - F.col("_t0") + 1)
     chunk = F.floor((F.col("_before") + F.col("_n") * passed) / F.lit(target)).cast("long")
-    return joined.withColumn("_chunk", chunk).drop("_day", "_n", "_t0", "_t1", "_before")
+    return joined.withColumn("_chunk", F.coalesce(chunk, F.lit(0))).drop("_day", "_n", "_t0", "_t1", "_before")
 
 
 def previous_rows(df: DataFrame, key: str, order: list[str], values: list[str], n: int = 1,
@@ -58,25 +62,30 @@ def previous_rows(df: DataFrame, key: str, order: list[str], values: list[str],
     given = "_chunk" in df.columns
     chunked = df if given else with_chunks(df, key, order[0], target)
     w = Window.partitionBy(key, "_chunk").orderBy(*order)
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     row = F.struct(*[F.col(c) for c in values])
-    staged = chunked.withColumn("_row", row).withColumn("_rn", F.row_number().over(w)).withColumn(
-        "_cnt", F.count(F.lit(1)).over(whole)
-    )
+    staged = chunked.withColumn("_row", row).withColumn("_rn", F.row_number().over(w))
     for k in range(1, n + 1):
         staged = staged.withColumn(f"_lag{k}", F.lag("_row", k).over(w))
 
-    sort_key = F.struct(*[F.col(c) for c in order])
-    tails = (
-        staged.where(F.col("_rn") > F.col("_cnt") - n)
-        .groupBy(key, "_chunk")
-        .agg(F.sort_array(F.collect_list(F.struct(sort_key.alias("k"), F.col("_row").alias("r")))).alias("_tail"))
-    )
-    before = Window.partitionBy(key).orderBy("_chunk").rowsBetween(-n, -1)
-    carry = tails.select(
-        key, "_chunk",
-        F.reverse(F.flatten(F.collect_list(F.col("_tail.r")).over(before))).alias("_carry"),
-    )
+    if n == 1 and len(order) == 1:
+        # A chunk's last row by one column is found by partial aggregation, without sorting its rows.
+        last = F.struct(*[F.max_by(c, order[0]).alias(c) for c in values])
+        tails = chunked.groupBy(key, "_chunk").agg(last.alias("_row"))
+        carry = tails.select(key, "_chunk", F.array(F.lag("_row").over(Window.partitionBy(key).orderBy("_chunk"))).alias("_carry"))
+    else:
+        whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        staged = staged.withColumn("_cnt", F.count(F.lit(1)).over(whole))
+        sort_key = F.struct(*[F.col(c) for c in order])
+        tails = (
+            staged.where(F.col("_rn") > F.col("_cnt") - n)
+            .groupBy(key, "_chunk")
+            .agg(F.sort_array(F.collect_list(F.struct(sort_key.alias("k"), F.col("_row").alias("r")))).alias("_tail"))
+        )
+        before = Window.partitionBy(key).orderBy("_chunk").rowsBetween(-n, -1)
+        carry = tails.select(
+            key, "_chunk",
+            F.reverse(F.flatten(F.collect_list(F.col("_tail.r")).over(before))).alias("_carry"),
+        )
     joined = staged.join(carry, [key, "_chunk"], "left")
     out = joined
     for k in range(1, n + 1):

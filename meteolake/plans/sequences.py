@@ -155,7 +155,7 @@ def feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gaps(readings: DataFrame, gap_minutes: float = 15.0, target: int = DEFAULT_TARGET) -> DataFrame:
     """Pauses longer than ``gap_minutes`` between consecutive distinct reading minutes."""
-    minutes = readings.select("location_id", F.date_trunc("minute", "CreationTime").alias("minute")).distinct()
+    minutes = materialize(readings.select("location_id", F.date_trunc("minute", "CreationTime").alias("minute")).distinct())
     prev = previous_rows(minutes, "location_id", ["minute"], ["minute"], 1, target)
     span = _minutes_between("minute", "_prev1.minute")
     return prev.where(F.col("_prev1").isNotNull() & (span > gap_minutes)).select(

@@ -8,6 +8,7 @@ import random
 import pandas as pd
 import pytest
 
+from meteolake.operators import sequence
 from meteolake.operators.sequence import with_chunks
 from meteolake.plans import sequences
 
@@ -119,3 +120,24 @@ def test_a_stray_time_leaves_the_chunks_small(spark):
     rows = [(1, T0 + dt.timedelta(minutes=i)) for i in range(2000)] + [(1, dt.datetime(1970, 1, 1))]
     chunks = with_chunks(spark.createDataFrame(rows, "place INT, at TIMESTAMP"), "place", "at", 100)
     assert chunks.groupBy("_chunk").count().agg({"count": "max"}).first()[0] <= 200
+
+
+@pytest.mark.parametrize("target", [3, 1_000_000])
+def test_gaps(spark, target):
+    src = readings(spark, seed=5, n=60)
+    want = set()
+    for place, rows in src.toPandas().groupby("location_id"):
+        minutes = sorted(set(rows["CreationTime"].dt.floor("min")))
+        want |= {(place, a, b, (b - a).total_seconds() / 60) for a, b in zip(minutes, minutes[1:]) if (b - a).total_seconds() > 900}
+    assert want and {tuple(r) for r in sequences.gaps(src, target=target).toPandas().itertuples(index=False)} == want
+
+
+def test_only_days_of_busy_places_are_looked_up(spark, monkeypatch):
+    looked_up, join = [], sequence.lookup_join
+    monkeypatch.setattr(sequence, "lookup_join", lambda big, small, *rest, **more: looked_up.append(small.count()) or join(big, small, *rest, **more))
+    rows = [(1, T0 + dt.timedelta(hours=2 * i)) for i in range(36)] + [(i, T0 + dt.timedelta(days=d)) for i in range(2, 9) for d in range(5)]
+    chunks = with_chunks(spark.createDataFrame([*rows, (None, T0), (2, None)], "location_id long, time timestamp"), "location_id", "time", 10)
+    found = {(r.location_id, r._chunk): r["count"] for r in chunks.groupBy("location_id", "_chunk").count().collect()}
+    assert looked_up == [3]
+    assert {k: n for k, n in found.items() if k[0] > 1} == {(i, 0): 5 for i in range(2, 9)}
+    assert sum(n for (place, _), n in found.items() if place == 1) == 36 and len(found) == 7 + 4
